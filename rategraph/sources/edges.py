@@ -14,55 +14,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRIP = r"^[ \t\r]+|[ \t\r]+$"
-_TWO_IDS = r"^([0-9]+)\s+([0-9]+)(\s.*)?$"
+from rategraph.sources.parse import parsed_once
 
+_SKIP = r"^[ \t\r]*(#|$)"
+_STRICT = r"^[ \t\r]*([0-9]+)\s+([0-9]+)(\s.*)?$"
 
-def _stripped(line: Column) -> Column:
-    return F.regexp_replace(line, _STRIP, "")
 
-
-def _skipped(stripped: Column) -> Column:
-    return (stripped == "") | stripped.startswith("#")
-
-
-def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``status`` ('valid', 'skipped', 'malformed'), ``src`` and ``dst`` (NULL unless valid)."""
-    s = _stripped(F.col(line_col))
-    src = F.regexp_extract(s, _TWO_IDS, 1).try_cast("bigint")
-    dst = F.regexp_extract(s, _TWO_IDS, 2).try_cast("bigint")
-    parsed = lines.withColumn("_s", s).withColumn("_src", src).withColumn("_dst", dst)
+def _edge_fields(skipped: Column, src_text: Column, dst_text: Column) -> Column:
+    src = src_text.try_cast("bigint")
+    dst = dst_text.try_cast("bigint")
     status = (
-        F.when(_skipped(F.col("_s")), F.lit("skipped"))
-        .when(F.col("_src").isNotNull() & F.col("_dst").isNotNull(), F.lit("valid"))
+        F.when(skipped, F.lit("skipped"))
+        .when(src.isNotNull() & dst.isNotNull(), F.lit("valid"))
         .otherwise(F.lit("malformed"))
     )
-    return (
-        parsed.withColumn("status", status)
-        .withColumn("src", F.when(F.col("status") == "valid", F.col("_src")))
-        .withColumn("dst", F.when(F.col("status") == "valid", F.col("_dst")))
-        .drop("_s", "_src", "_dst")
+    return F.struct(status.alias("status"), src.alias("src"), dst.alias("dst"))
+
+
+def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``status`` ('valid', 'skipped', 'malformed'), ``src`` and ``dst`` (NULL unless parsed)."""
+    line = F.col(line_col)
+    fields = _edge_fields(
+        line.rlike(_SKIP), F.regexp_extract(line, _STRICT, 1), F.regexp_extract(line, _STRICT, 2)
     )
+    return parsed_once(lines, fields)
 
 
 def parse_edge_lines_lenient(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lenient parse: endpoints are the first two digit runs of the line."""
-    s = F.trim(F.regexp_replace(F.col(line_col), r"^\s+|\s+$", ""))
-    runs = F.regexp_extract_all(s, F.lit("[0-9]+"), 0)
-    src = F.get(runs, 0).try_cast("bigint")
-    dst = F.get(runs, 1).try_cast("bigint")
-    parsed = lines.withColumn("_s", s).withColumn("_src", src).withColumn("_dst", dst)
-    status = (
-        F.when(_skipped(F.col("_s")), F.lit("skipped"))
-        .when(F.col("_src").isNotNull() & F.col("_dst").isNotNull(), F.lit("valid"))
-        .otherwise(F.lit("malformed"))
-    )
-    return (
-        parsed.withColumn("status", status)
-        .withColumn("src", F.when(F.col("status") == "valid", F.col("_src")))
-        .withColumn("dst", F.when(F.col("status") == "valid", F.col("_dst")))
-        .drop("_s", "_src", "_dst")
-    )
+    line = F.col(line_col)
+    runs = F.regexp_extract_all(line, F.lit("[0-9]+"), 0)
+    skipped = line.rlike(r"^\s*(#|$)")
+    return parsed_once(lines, _edge_fields(skipped, F.get(runs, 0), F.get(runs, 1)))
 
 
 def load_edges(edge_lines: DataFrame, lenient: bool = False) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rategraph.sources.parse import parsed_once
+
 _INTEGER_FIELD = r"^ *[+-]?[0-9]+ *$"
 
 
@@ -20,26 +22,18 @@ def _field_ok(x: Column) -> Column:
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``item``, ``ratings`` (ARRAY<INT>, NULL for blanks) and ``bad_position`` (0 when valid)."""
+    """Add ``item``, ``ratings`` (ARRAY<INT>, NULL for blanks), ``bad_position`` (0 when valid)
+    and ``bad_field`` (the first invalid field as written)."""
     fields = F.split(F.col(line_col), ",", -1)
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("_raw", F.slice(F.col("_fields"), 2, F.greatest(F.size("_fields") - 1, F.lit(0))))
-        .withColumn("item", F.col("_fields")[0])
-        .withColumn(
-            "bad_position",
-            F.array_position(F.transform("_raw", lambda x: ~_field_ok(x)), True).cast("int"),
-        )
-        .withColumn(
-            "ratings",
-            F.transform("_raw", lambda x: F.when(x != "", x.try_cast("int"))),
-        )
-        .withColumn(
-            "bad_field",
-            F.when(F.col("bad_position") > 0, F.element_at("_raw", F.col("bad_position"))),
-        )
-        .drop("_fields", "_raw")
+    raw = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
+    bad_position = F.array_position(F.transform(raw, lambda x: ~_field_ok(x)), True).cast("int")
+    parse = F.struct(
+        fields[0].alias("item"),
+        F.transform(raw, lambda x: F.when(x != "", x.try_cast("int"))).alias("ratings"),
+        bad_position.alias("bad_position"),
+        F.when(bad_position > 0, F.element_at(raw, bad_position)).alias("bad_field"),
     )
+    return parsed_once(lines, parse)
 
 
 def load_ratings(rating_lines: DataFrame) -> DataFrame:
