@@ -15,25 +15,45 @@ from pyspark.sql import functions as F
 from rategraph.sources.parse import parsed_once
 
 _INTEGER_FIELD = r"^ *[+-]?[0-9]+ *$"
+# after the title, a valid line holds only digits, signs, spaces and commas; possessive
+# quantifiers keep this a single linear pass over the line
+_PLAIN_LINE = r"^[^,]*+[0-9 ,+-]*+$"
 
 
 def _field_ok(x: Column) -> Column:
     return (x == "") | (x.rlike(_INTEGER_FIELD) & x.try_cast("int").isNotNull())
 
 
+def _null_count(arr: Column) -> Column:
+    return F.size(arr) - F.size(F.array_compact(arr))
+
+
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``item``, ``ratings`` (ARRAY<INT>, NULL for blanks), ``bad_position`` (0 when valid)
-    and ``bad_field`` (the first invalid field as written)."""
+    and ``bad_field`` (the first invalid field as written).
+
+    Fast path: a line with only digits, signs, spaces and commas after its title is valid exactly
+    when every non-empty field casts to an integer, which is one cast per field. Only the other
+    lines, all invalid, pay for a per-field pattern check to locate the first bad field.
+    """
     fields = F.split(F.col(line_col), ",", -1)
     raw = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
-    bad_position = F.array_position(F.transform(raw, lambda x: ~_field_ok(x)), True).cast("int")
-    parse = F.struct(
+    first = F.struct(
         fields[0].alias("item"),
+        raw.alias("_raw"),
         F.transform(raw, lambda x: F.when(x != "", x.try_cast("int"))).alias("ratings"),
-        bad_position.alias("bad_position"),
-        F.when(bad_position > 0, F.element_at(raw, bad_position)).alias("bad_field"),
+        F.col(line_col).rlike(_PLAIN_LINE).alias("_plain"),
+    )
+    typed = parsed_once(lines, first)
+    raw_c, ratings_c = F.col("_raw"), F.col("ratings")
+    clean = F.col("_plain") & (_null_count(ratings_c) == F.size(raw_c) - F.size(F.array_remove(raw_c, "")))
+    slow_position = F.array_position(F.transform(raw_c, lambda x: ~_field_ok(x)), True).cast("int")
+    bad_position = F.when(clean, F.lit(0)).otherwise(slow_position)
+    return (
+        typed.withColumn("bad_position", bad_position)
+        .withColumn("bad_field", F.when(F.col("bad_position") > 0, F.element_at(raw_c, F.col("bad_position"))))
+        .drop("_raw", "_plain")
     )
-    return parsed_once(lines, parse)
 
 
 def load_ratings(rating_lines: DataFrame) -> DataFrame:
