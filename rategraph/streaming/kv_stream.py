@@ -13,7 +13,7 @@ grouped by key into ``applyInPandasWithState``; the state per key is the latest
 and value (kept in the state store, so a restart resumes it). Within a micro-batch a key's rows
 are applied in (request_id, pos) order; a key seen for the first time starts from its snapshot
 value, attached by a stream-static join. Redelivered copies are dropped within a watermark on
-the client clock.
+the client clock (one day by default).
 """
 
 from __future__ import annotations
@@ -163,8 +163,13 @@ def _answer_key(key, chunks, state):
     )
 
 
-def reply_stream(requests: DataFrame, snapshot: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Streaming replies: request_id, pos, op, key, result (what the position read or replaced)."""
+def reply_stream(requests: DataFrame, snapshot: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+    """Streaming replies: request_id, pos, op, key, result (what the position read or replaced).
+
+    Redelivered copies are dropped when they arrive within ``dedupe_delay`` of the newest client
+    clock seen; the delay also bounds how late (by client clock) a request may arrive and still be
+    answered, and how long request ids are remembered.
+    """
     unique = requests.withWatermark("sent_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
     classified = unique.withColumn("reason", rejection_reason(F.col("op"), F.col("keys"), F.col("vals")))
     ops = explode_accepted(_accepted(classified))
