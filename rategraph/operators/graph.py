@@ -61,7 +61,8 @@ def _large_star(e: DataFrame, n_salts: int) -> DataFrame:
     # every larger neighbour b of a is linked to m(a), the minimum of a and its neighbours
     mins = _min_smaller_neighbour(e, "a")
     joined = lookup_join(e, mins, on="a", salt_cols=["b"], n_salts=n_salts)
-    return joined.select(F.coalesce("m", "a").alias("a"), F.col("b")).distinct()
+    # repeated edges are harmless to the small-star step that follows, which deduplicates
+    return joined.select(F.coalesce("m", "a").alias("a"), F.col("b"))
 
 
 def _small_star(e: DataFrame, n_salts: int) -> DataFrame:
@@ -87,13 +88,12 @@ def connected_components(
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e0 = edges.select(_checked(src).alias("src"), _checked(dst).alias("dst"))
-    vertices = graph_vertices(e0)
-    e = (
-        e0.filter(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
-        .checkpoint()
+    # one pass over the input: distinct undirected edges, self-loops kept only to list their vertex
+    undirected = (
+        e0.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
     )
+    vertices = graph_vertices(undirected, "a", "b")
+    e = undirected.filter(F.col("a") != F.col("b"))
     n_salts = salts_for(e.count(), rows_per_salt)
     rounds = 0
     while not _is_star_forest(e):

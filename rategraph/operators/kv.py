@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rategraph.functions.text import java_string_hash
+from rategraph.functions.text import string_hash
 from rategraph.operators.ordering import ROWS_PER_CHUNK, next_in_order, with_order_chunks
 from rategraph.operators.skew import ROWS_PER_SALT, lookup_join, salts_for
 
@@ -106,7 +106,7 @@ def shard_of(hash_col: F.Column, n_shards: int) -> F.Column:
 
 def snapshot_shards(state: DataFrame, n_shards: int = 2) -> DataFrame:
     """Every stored key with its 32-bit string hash and shard: key, hash, shard."""
-    hashed = state.select("key", java_string_hash(F.col("key")).alias("hash"))
+    hashed = state.select("key", string_hash(F.col("key")).alias("hash"))
     return hashed.select("key", "hash", shard_of(F.col("hash"), n_shards).alias("shard"))
 
 
@@ -125,7 +125,7 @@ def shard_batches(accepted: DataFrame, n_shards: int = 2) -> DataFrame:
     ).select(
         "request_id",
         "op",
-        shard_of(java_string_hash(F.col("key")), n_shards).alias("shard"),
+        shard_of(string_hash(F.col("key")), n_shards).alias("shard"),
         F.col("pos").cast("int").alias("pos"),
         "key",
         F.get(F.col("vals"), F.col("pos")).alias("value"),
