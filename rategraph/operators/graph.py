@@ -144,10 +144,15 @@ def merge_components(
     return old.unionByName(fresh.select("vertex", "component"))
 
 
-def component_lookup(labeling: DataFrame, probes: DataFrame, vertex_col: str = "vertex") -> DataFrame:
-    """The label of each distinct probe vertex, NULL when the labeling does not know it."""
+def component_lookup(labeling: DataFrame, probes: DataFrame, vertex_col: str = "vertex", strict: bool = False) -> DataFrame:
+    """The label of each distinct probe vertex: NULL when the labeling does not know it, or an
+    error with ``strict``."""
     distinct = probes.select(F.col(vertex_col).alias("vertex")).distinct()
-    return distinct.join(labeling.select("vertex", "component"), "vertex", "left")
+    found = distinct.join(labeling.select("vertex", "component"), "vertex", "left")
+    if not strict:
+        return found
+    unknown = F.raise_error(F.concat(F.lit("vertex not in the labeling: "), F.col("vertex").cast("string")))
+    return found.select("vertex", F.when(F.col("component").isNull(), unknown).otherwise(F.col("component")).alias("component"))
 
 
 def labeling_text(labeling: DataFrame) -> DataFrame:

@@ -116,3 +116,18 @@ def test_stored_graph_components_match_union_find(spark):
     later = edges[edges.batch > 0]
     probes = set(later.src) | set(later.dst)
     assert labels(graph_jobs.component_lookup(spark, data_dir)) == {p: base.get(p) for p in probes}
+
+
+def test_strict_lookup_raises_and_labeling_text_round_trip(spark, scratch):
+    import pytest
+
+    from rategraph.sources.labelings import read_labeling
+    from rategraph.sources.text import write_lines
+
+    base = G.connected_components(edge_df(spark, [(1, 2), (3, 3)]))
+    with pytest.raises(Exception):
+        G.component_lookup(base, spark.createDataFrame([(9,)], "vertex bigint"), strict=True).collect()
+    path = os.path.join(scratch, "labels")
+    write_lines(G.labeling_text(base), path)
+    back = read_labeling(spark, path, run="r1")
+    assert sorted((r["run"], r["vertex"], r["component"]) for r in back.collect()) == [("r1", 1, 1), ("r1", 2, 1), ("r1", 3, 3)]
