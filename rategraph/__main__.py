@@ -1,10 +1,13 @@
-"""Command line: run one job over a folder of tables and write its result to a new folder.
+"""Command line for the jobs over a folder of stored tables.
 
     python -m rategraph list
-    python -m rategraph run JOB INPUT_DIR OUTPUT_DIR [--master local[*]] [--format parquet|text]
+    python -m rategraph run QUERY INPUT_DIR OUTPUT_DIR [--master local[*]] [--format parquet|text]
+    python -m rategraph job JOB INPUT_DIR OUTPUT_DIR [--master local[*]]
 
-Jobs whose result is one ``text`` column (the ``*_lines`` jobs) are written as plain text lines
-by default; the others as Parquet. The output folder must not exist yet.
+``run`` writes one query's result: queries whose result is one ``text`` column (the ``*_lines``
+queries) as plain text lines by default, the others as Parquet. ``job`` runs an end-to-end job
+that writes its results and quarantines into subfolders (see ``rategraph.plans.jobs``). Output
+folders must not exist yet.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ import argparse
 import sys
 
 from rategraph.plans import graph, kv, labelings, ratings, streams, tokens
+from rategraph.plans.jobs import JOBS as END_TO_END
 from rategraph.session import build_session
 from rategraph.sources.text import write_lines, write_table
 
-JOBS = {
+QUERIES = {
     name: getattr(module, name)
     for module in (ratings, tokens, graph, labelings, kv, streams)
     for name in dir(module)
@@ -31,18 +35,27 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rategraph")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
-    run = sub.add_parser("run", help="run one job")
-    run.add_argument("job", choices=sorted(JOBS))
+    run = sub.add_parser("run", help="run one query and write its result")
+    run.add_argument("job", choices=sorted(QUERIES))
     run.add_argument("input_dir")
     run.add_argument("output_dir")
     run.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     run.add_argument("--format", choices=["parquet", "text"], default=None)
+    job = sub.add_parser("job", help="run an end-to-end job that writes results and quarantines")
+    job.add_argument("job", choices=sorted(END_TO_END))
+    job.add_argument("input_dir")
+    job.add_argument("output_dir")
+    job.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        print("queries:\n  " + "\n  ".join(sorted(QUERIES)))
+        print("jobs:\n  " + "\n  ".join(sorted(END_TO_END)))
         return 0
     spark = build_session(args.master) if args.master else build_session()
-    result = JOBS[args.job](spark, args.input_dir)
+    if args.command == "job":
+        END_TO_END[args.job](spark, args.input_dir, args.output_dir)
+        return 0
+    result = QUERIES[args.job](spark, args.input_dir)
     fmt = args.format or ("text" if result.columns[-1] == "text" else "parquet")
     if fmt == "text":
         write_lines(result, args.output_dir, text_col="text")
