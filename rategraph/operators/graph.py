@@ -95,12 +95,16 @@ def connected_components(
     vertices = graph_vertices(undirected, "a", "b")
     e = undirected.filter(F.col("a") != F.col("b"))
     n_salts = salts_for(e.count(), rows_per_salt)
+    # the test comes after each round: one round on an input that is already a star forest
+    # changes nothing, and skipping the test on the raw input saves a pass over it
     rounds = 0
-    while not _is_star_forest(e):
+    while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         e = _small_star(_large_star(e, n_salts), n_salts).checkpoint()
+        if _is_star_forest(e):
+            break
     leaves = e.select(F.col("b").alias("vertex"), F.col("a").alias("component"))
     return vertices.join(leaves, "vertex", "left").select(
         "vertex", F.coalesce("component", "vertex").alias("component")
