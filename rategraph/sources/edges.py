@@ -11,10 +11,11 @@ them (signs, letters, commas). Fewer than two runs, or a run beyond 64 bits, is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rategraph.sources.parse import parsed_once
+from rategraph.sources.text import read_lines
 
 _SKIP = r"^[ \t\r]*(#|$)"
 _STRICT = r"^[ \t\r]*([0-9]+)\s+([0-9]+)(\s.*)?$"
@@ -58,3 +59,9 @@ def edges_quarantine(edge_lines: DataFrame, lenient: bool = False) -> DataFrame:
     """Malformed lines exactly as stored: line_id, batch, line."""
     parse = parse_edge_lines_lenient if lenient else parse_edge_lines
     return parse(edge_lines).filter(F.col("status") == "malformed").select("line_id", "batch", "line")
+
+
+def read_edges(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
+    """Edge-list text files (a file or a folder of files) as ``src, dst``, malformed lines dropped."""
+    lines = read_lines(spark, path).withColumn("batch", F.lit(0))
+    return load_edges(lines, lenient).select("src", "dst")

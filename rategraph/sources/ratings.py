@@ -9,10 +9,11 @@ The parse is a single projection: no shuffle, no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rategraph.sources.parse import parsed_once
+from rategraph.sources.text import read_lines
 
 _INTEGER_FIELD = r"^ *[+-]?[0-9]+ *$"
 # after the title, a valid line holds only digits, signs, spaces and commas; possessive
@@ -83,3 +84,8 @@ def matrix_text(matrix: DataFrame) -> DataFrame:
             "text"
         ),
     )
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings-matrix text files (a file or a folder of files) as a matrix, invalid lines dropped."""
+    return load_ratings(read_lines(spark, path))

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of a file, or of every file in a folder, as ``file, line``.
+    """All lines of a file, or of every file in a folder, as ``line_id, file, line``.
 
-    Text files carry no line numbers; use the stored line tables where a stable line order matters.
+    ``line_id`` follows the order of the input splits: it is the same whenever the same files are
+    read with the same split settings (so a recomputed partition gets the same ids), but it is not
+    a line number. Use the stored line tables where a stable load order matters.
     """
-    return spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.input_file_name().alias("file"),
+        F.col("value").alias("line"),
+    )
 
 
 def write_lines(df: DataFrame, path: str, text_col: str = "text", single_file: bool = False) -> None:

@@ -131,3 +131,23 @@ def test_strict_lookup_raises_and_labeling_text_round_trip(spark, scratch):
     write_lines(G.labeling_text(base), path)
     back = read_labeling(spark, path, run="r1")
     assert sorted((r["run"], r["vertex"], r["component"]) for r in back.collect()) == [("r1", 1, 1), ("r1", 2, 1), ("r1", 3, 3)]
+
+
+def test_text_files_read_as_edges_and_ratings(spark, scratch):
+    from rategraph.sources.edges import read_edges
+    from rategraph.sources.ratings import read_ratings
+
+    folder = os.path.join(scratch, "text")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as handle:
+        handle.write("1 2\n\n# comment\n3\t4\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as handle:
+        handle.write("5 6 1.0\n-7,8\n")
+    assert sorted((r["src"], r["dst"]) for r in read_edges(spark, folder).collect()) == [(1, 2), (3, 4), (5, 6)]
+    assert len(read_edges(spark, folder, lenient=True).collect()) == 4
+    ratings_dir = os.path.join(scratch, "ratings")
+    os.makedirs(ratings_dir)
+    with open(os.path.join(ratings_dir, "r.csv"), "w", encoding="utf-8") as handle:
+        handle.write("A,1,,3\nB,x,1,2\n")
+    got = [(r["item"], r["ratings"]) for r in read_ratings(spark, ratings_dir).collect()]
+    assert got == [("A", [1, None, 3])]
