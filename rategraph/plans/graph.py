@@ -70,7 +70,7 @@ def component_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.component_lookup(G.connected_components(base_edges), probes)
 
 
-# Reference SQL (DuckDB dialect) for the load and the per-vertex listings. Component labels have
+# Expected-result SQL (DuckDB dialect) for the load and the per-vertex listings. Component labels have
 # no SQL here: the tests check them against a union-find over the same edges.
 
 _PARSED_EDGES = r"""

@@ -71,7 +71,7 @@ def kv_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.round_trip_check(accepted, replayed)
 
 
-# Reference SQL (DuckDB dialect) for the key-value jobs. The as-of lookup is stated with an ASOF
+# Expected-result SQL (DuckDB dialect) for the key-value jobs. The as-of lookup is stated with an ASOF
 # join on a combined (request_id, pos) sequence number.
 
 _ACCEPTED = """

@@ -28,7 +28,7 @@ def diff_label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.diff_label_runs(_labelings(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the labeling audits.
+# Expected-result SQL (DuckDB dialect) for the labeling audits.
 
 LABEL_ROOTS_SQL = """
 WITH d AS (SELECT DISTINCT run, vertex, component FROM labelings)

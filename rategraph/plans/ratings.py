@@ -92,7 +92,7 @@ def ratings_normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_text(_matrix(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names). Each statement states
+# Expected-result SQL (DuckDB dialect, tables as views under their own names). Each statement states
 # independently what the job above returns; the tests compare the two.
 
 _VALID_MATRIX = """

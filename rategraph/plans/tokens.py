@@ -31,7 +31,7 @@ def documents_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.document_token_count(read_table(spark, data_dir, "documents"))
 
 
-# Reference SQL (DuckDB dialect) stating what each word count returns.
+# Expected-result SQL (DuckDB dialect) stating what each word count returns.
 
 COMMA_TOKEN_COUNT_SQL = """
 SELECT token, count(*) AS n
