@@ -12,6 +12,7 @@ component's smallest vertex; the driver only counts, it never holds vertices or
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +103,11 @@ def connected_components(
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        e = _small_star(_large_star(e, n_salts), n_salts).checkpoint()
+        # small-star reads the large-star edges three times (minimum, join, centres); keep them
+        # for the round instead of recomputing the join, and cut the lineage after the round
+        large = _large_star(e, n_salts).persist(StorageLevel.MEMORY_AND_DISK)
+        e = _small_star(large, n_salts).checkpoint()
+        large.unpersist()
         if _is_star_forest(e):
             break
     leaves = e.select(F.col("b").alias("vertex"), F.col("a").alias("component"))
