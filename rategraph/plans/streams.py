@@ -13,13 +13,18 @@ from rategraph.sources.tables import read_table
 from rategraph.streaming import components_stream as C
 from rategraph.streaming import kv_stream as S
 
+# micro-batches between compactions of the key-value state
+COMPACT_EVERY = 50
+
 
 def kv_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store state after streaming the whole request log: key, value."""
     state_dir = fresh_path(spark, "kv_stream_state")
-    query = S.run_state_stream(S.request_stream(spark, data_dir, glob="kv_requests.parquet"), state_dir)
+    snapshot = read_table(spark, data_dir, "kv_snapshot")
+    requests = S.request_stream(spark, data_dir, glob="kv_requests.parquet")
+    query = S.run_state_stream(requests, state_dir, snapshot=snapshot, compact_every=COMPACT_EVERY)
     query.awaitTermination()
-    return S.current_state(spark, read_table(spark, data_dir, "kv_snapshot"), state_dir)
+    return S.current_state(spark, snapshot, state_dir)
 
 
 def kv_stream_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 State stream (``run_state_stream``): every micro-batch is deduplicated, checked and exploded
 like the batch log, its winning put per key is appended as a delta, and rejected requests are
-written apart. The current state is the snapshot folded with all deltas by version
-``(request_id, pos)``, so a late put never overrides a newer one and a redelivered request (or a
+written apart. The current state is the snapshot (or the newest compacted base) folded with the
+later deltas by version ``(request_id, pos)``, so a late put never overrides a newer one and a redelivered request (or a
 micro-batch replayed after a restart) applies once. Each write goes to a new folder under
 ``batch_id=N``, so nothing is ever overwritten and a replay only adds identical rows, which the
 fold ignores. Progress is checkpointed by Structured Streaming under the state folder.
@@ -63,9 +63,8 @@ def _batch_writes(classified: DataFrame) -> DataFrame:
     return puts.groupBy("key").agg(F.max(F.struct(F.lit(1).alias("from_log"), "request_id", "pos", "value")).alias("v"))
 
 
-def fold_state(snapshot: DataFrame, deltas: DataFrame | None) -> DataFrame:
-    """Snapshot plus deltas: key, value with the highest version per key (snapshot lowest)."""
-    base = snapshot.select(
+def _versioned_snapshot(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select(
         "key",
         F.struct(
             F.lit(0).alias("from_log"),
@@ -74,7 +73,13 @@ def fold_state(snapshot: DataFrame, deltas: DataFrame | None) -> DataFrame:
             "value",
         ).alias("v"),
     )
-    rows = base if deltas is None else base.unionByName(deltas.select("key", "v"))
+
+
+def fold_state(snapshot: DataFrame, deltas: DataFrame | None) -> DataFrame:
+    """Snapshot plus deltas: key, value with the highest version per key (snapshot lowest)."""
+    rows = _versioned_snapshot(snapshot)
+    if deltas is not None:
+        rows = rows.unionByName(deltas.select("key", "v"))
     return rows.groupBy("key").agg(F.max("v").alias("v")).select("key", F.col("v.value").alias("value"))
 
 
@@ -87,12 +92,45 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame | None
         raise
 
 
-def current_state(spark: SparkSession, snapshot: DataFrame, state_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The store's state: the snapshot folded with every delta (of batches before ``before_batch``)."""
+def _latest_base(spark: SparkSession, state_dir: str, upto: int | None) -> tuple[DataFrame | None, int]:
+    """The newest compacted base written through a batch <= ``upto``, and that batch (or -1)."""
+    bases = _read_parts(spark, f"{state_dir}/base", DELTA_SCHEMA)
+    if bases is None:
+        return None, -1
+    if upto is not None:
+        bases = bases.filter(F.col("batch_id") <= upto)
+    newest = bases.agg(F.max("batch_id").alias("b")).first()["b"]
+    if newest is None:
+        return None, -1
+    one = bases.filter(F.col("batch_id") == newest)
+    first_run = one.agg(F.min("run").alias("r")).first()["r"]
+    return one.filter(F.col("run") == first_run).select("key", "v"), int(newest)
+
+
+def _folded_versions(spark: SparkSession, snapshot: DataFrame, state_dir: str, upto: int | None) -> DataFrame:
+    """key, v (latest version) over the newest base, or the snapshot, and the later deltas."""
+    base, base_batch = _latest_base(spark, state_dir, upto)
+    rows = _versioned_snapshot(snapshot) if base is None else base
     deltas = _read_parts(spark, f"{state_dir}/deltas", DELTA_SCHEMA)
-    if deltas is not None and before_batch is not None:
-        deltas = deltas.filter(F.col("batch_id") < before_batch)
-    return fold_state(snapshot, deltas)
+    if deltas is not None:
+        deltas = deltas.filter(F.col("batch_id") > base_batch)
+        if upto is not None:
+            deltas = deltas.filter(F.col("batch_id") <= upto)
+        rows = rows.unionByName(deltas.select("key", "v"))
+    return rows.groupBy("key").agg(F.max("v").alias("v"))
+
+
+def current_state(spark: SparkSession, snapshot: DataFrame, state_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The store's state: the newest compacted base (or the snapshot) folded with later deltas."""
+    upto = None if before_batch is None else before_batch - 1
+    return _folded_versions(spark, snapshot, state_dir, upto).select("key", F.col("v.value").alias("value"))
+
+
+def compact_state(spark: SparkSession, snapshot: DataFrame, state_dir: str, through_batch: int) -> None:
+    """Write a new base version folding every delta up to ``through_batch``; versions are kept, so
+    a late put arriving afterwards is still compared with the version it would replace."""
+    folded = _folded_versions(spark, snapshot, state_dir, through_batch)
+    folded.write.parquet(f"{state_dir}/base/batch_id={through_batch}/run={uuid.uuid4().hex[:12]}")
 
 
 def rejected_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -101,7 +139,7 @@ def rejected_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return None if rej is None else rej.dropDuplicates(["request_id"]).select("request_id", "op", "reason")
 
 
-def _state_writer(state_dir: str):
+def _state_writer(state_dir: str, snapshot: DataFrame | None, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = _classified(batch).persist()
         attempt = uuid.uuid4().hex[:12]
@@ -110,13 +148,27 @@ def _state_writer(state_dir: str):
         )
         _batch_writes(classified).write.parquet(f"{state_dir}/deltas/batch_id={batch_id}/run={attempt}")
         classified.unpersist()
+        if snapshot is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact_state(batch.sparkSession, snapshot, state_dir, batch_id)
 
     return write
 
 
-def run_state_stream(requests: DataFrame, state_dir: str, available_now: bool = True):
-    """Start the state stream; returns the StreamingQuery (checkpoint under ``state_dir``)."""
-    writer = requests.writeStream.foreachBatch(_state_writer(state_dir)).option("checkpointLocation", f"{state_dir}/_checkpoint")
+def run_state_stream(
+    requests: DataFrame,
+    state_dir: str,
+    available_now: bool = True,
+    snapshot: DataFrame | None = None,
+    compact_every: int = 0,
+):
+    """Start the state stream; returns the StreamingQuery (checkpoint under ``state_dir``).
+
+    With a ``snapshot`` and ``compact_every`` = K > 0, every K-th micro-batch also writes a new
+    compacted base, so reading the state costs the number of keys plus the deltas since then.
+    """
+    writer = requests.writeStream.foreachBatch(_state_writer(state_dir, snapshot, compact_every)).option(
+        "checkpointLocation", f"{state_dir}/_checkpoint"
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -48,9 +48,10 @@ def test_kv_state_stream_survives_restart(spark, scratch):
     os.makedirs(source)
     state_dir = os.path.join(scratch, "state")
     _feed(parts, source, 2)
-    S.run_state_stream(S.request_stream(spark, source), state_dir).awaitTermination()
+    S.run_state_stream(S.request_stream(spark, source), state_dir, snapshot=snapshot, compact_every=3).awaitTermination()
     _feed(parts, source, 4)
-    S.run_state_stream(S.request_stream(spark, source), state_dir).awaitTermination()
+    S.run_state_stream(S.request_stream(spark, source), state_dir, snapshot=snapshot, compact_every=3).awaitTermination()
+    assert os.path.isdir(os.path.join(state_dir, "base", "batch_id=2"))
     got = S.current_state(spark, snapshot, state_dir)
     assert_same_rows(got.toPandas(), duckdb_frame(data_dir, kv_jobs.NEXT_STATE_SQL))
     assert S.rejected_log(spark, state_dir).count() == duckdb_frame(data_dir, kv_jobs.REJECTED_REQUESTS_SQL).shape[0]
