@@ -42,3 +42,21 @@ def components_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = C.run_components_stream(C.edge_line_stream(spark, data_dir, glob="edge_lines.parquet"), state_dir)
     query.awaitTermination()
     return C.latest_labeling(spark, state_dir)
+
+
+def components_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed edge lines the labeling stream set aside: line_id, batch, line."""
+    state_dir = fresh_path(spark, "components_stream")
+    C.run_components_stream(C.edge_line_stream(spark, data_dir, glob="edge_lines.parquet"), state_dir).awaitTermination()
+    quarantined = C.quarantined_lines(spark, state_dir)
+    return quarantined if quarantined is not None else spark.createDataFrame([], "line_id BIGINT, batch INT, line STRING")
+
+
+def kv_rejected_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests the streaming store refused, one row per request: request_id, op, reason."""
+    state_dir = fresh_path(spark, "kv_stream_state")
+    snapshot = read_table(spark, data_dir, "kv_snapshot")
+    requests = S.request_stream(spark, data_dir, glob="kv_requests.parquet")
+    S.run_state_stream(requests, state_dir, snapshot=snapshot, compact_every=COMPACT_EVERY).awaitTermination()
+    rejected = S.rejected_log(spark, state_dir)
+    return rejected if rejected is not None else spark.createDataFrame([], "request_id BIGINT, op STRING, reason STRING")

@@ -91,3 +91,17 @@ def test_components_stream_survives_restart(spark, scratch):
 
     malformed = duckdb_frame(data_dir, graph_jobs.MALFORMED_EDGE_LINES_SQL)
     assert C.quarantined_lines(spark, state_dir).count() == malformed.shape[0]
+
+
+def test_stream_quarantine_and_rejections_equal_the_batch_ones(spark):
+    from rategraph.plans import graph as graph_jobs
+    from rategraph.plans import streams
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    assert_same_rows(
+        streams.components_stream_quarantine(spark, data_dir).toPandas(),
+        duckdb_frame(data_dir, graph_jobs.MALFORMED_EDGE_LINES_SQL),
+    )
+    assert_same_rows(
+        streams.kv_rejected_stream(spark, data_dir).toPandas(), duckdb_frame(data_dir, kv_jobs.REJECTED_REQUESTS_SQL)
+    )
