@@ -1,10 +1,12 @@
-"""Column expressions shared by the operators. All are built-in Spark SQL, so they stay in codegen."""
+"""Column expressions shared by the operators: built-in Spark SQL, plus one vectorised UDF."""
 
 from rategraph.functions.arrays import fill_nulls, max_positions, rating_totals
 from rategraph.functions.text import (
     decimal_text_half_up,
     fixed_or_nan,
     java_string_hash,
+    string_hash,
+    string_hash_values,
 )
 
 __all__ = [
@@ -14,4 +16,6 @@ __all__ = [
     "java_string_hash",
     "max_positions",
     "rating_totals",
+    "string_hash",
+    "string_hash_values",
 ]
