@@ -94,3 +94,15 @@ def test_chunked_replay_on_stored_log(spark):
     state = spark.read.parquet(os.path.join(data_dir, "kv_snapshot.parquet"))
     got = K.replay(explode_accepted(accepted_requests(requests)), state, rows_per_chunk=1500)
     assert_same_rows(got.toPandas(), duckdb_frame(data_dir, kv_jobs.SERIAL_REPLAY_SQL))
+
+
+def test_vectorised_hash_equals_sql_hash_on_stored_keys(spark):
+    from pyspark.sql import functions as F
+
+    from rategraph.functions.text import string_hash
+
+    for scale in ("sf0.01", "odd"):
+        requests = spark.read.parquet(os.path.join(data_root(), scale, "kv_requests.parquet"))
+        keys = requests.select(F.explode("keys").alias("key")).distinct()
+        both = keys.select(java_string_hash(F.col("key")).alias("sql"), string_hash(F.col("key")).alias("vec"))
+        assert both.filter(~F.col("sql").eqNullSafe(F.col("vec"))).count() == 0
