@@ -33,9 +33,14 @@ def _put_value() -> F.Column:
     return F.when(F.col("op") == "put", F.col("value"))
 
 
-def replay(ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Every position's result: request_id, pos, op, key, result (the value just before it)."""
-    chunked, _ = with_order_chunks(ops.select("request_id", "pos", "op", "key", "value"), "request_id", rows_per_chunk)
+def replay(ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None) -> DataFrame:
+    """Every position's result: request_id, pos, op, key, result (the value just before it).
+
+    ``n_rows``, an upper bound of the number of positions, saves counting them to size the chunks.
+    """
+    chunked, _ = with_order_chunks(
+        ops.select("request_id", "pos", "op", "key", "value"), "request_id", rows_per_chunk, n_rows
+    )
     before = Window.partitionBy("key", "chunk").orderBy("request_id", "pos").rowsBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn("prev_local", F.last(_put_value(), ignorenulls=True).over(before))
     last_put = F.max(F.when(F.col("op") == "put", F.struct("request_id", "pos", "value")))
@@ -55,10 +60,13 @@ def multi_put(replayed: DataFrame) -> DataFrame:
     return replayed.filter(F.col("op") == "put").select("request_id", "pos", "key", F.col("result").alias("old_value"))
 
 
-def multi_get(ops: DataFrame, state: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Each get position answered from ``state`` alone: request_id, pos, key, value (empty if absent)."""
+def multi_get(ops: DataFrame, state: DataFrame, rows_per_salt: int = ROWS_PER_SALT, n_rows: int | None = None) -> DataFrame:
+    """Each get position answered from ``state`` alone: request_id, pos, key, value (empty if absent).
+
+    ``n_rows``, an upper bound of the number of get positions, saves counting them to size the salts.
+    """
     gets = ops.filter(F.col("op") == "get").select("request_id", "pos", "key")
-    n_salts = salts_for(gets.count(), rows_per_salt)
+    n_salts = salts_for(gets.count() if n_rows is None else n_rows, rows_per_salt)
     joined = lookup_join(
         gets, state.select("key", F.col("value").alias("stored")), on="key", salt_cols=["request_id", "pos"], n_salts=n_salts
     )
@@ -152,7 +160,9 @@ def shard_batches(accepted: DataFrame, n_shards: int = 2) -> DataFrame:
     )
 
 
-def round_trip_check(accepted: DataFrame, replayed: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def round_trip_check(
+    accepted: DataFrame, replayed: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None
+) -> DataFrame:
     """Read-your-writes failures: client, put_request_id, get_request_id, pos, key.
 
     A round trip is an accepted put followed, as the client's next accepted request, by a get of
@@ -160,7 +170,7 @@ def round_trip_check(accepted: DataFrame, replayed: DataFrame, rows_per_chunk: i
     put wrote there.
     """
     reqs = accepted.select("request_id", "client", "op", "keys", "vals")
-    with_next = next_in_order(reqs, ["client"], "request_id", "next_id", rows_per_chunk)
+    with_next = next_in_order(reqs, ["client"], "request_id", "next_id", rows_per_chunk, n_rows)
     puts = with_next.filter(F.col("op") == "put").select(
         "client", F.col("request_id").alias("put_request_id"), F.col("keys").alias("put_keys"), "vals", "next_id"
     )

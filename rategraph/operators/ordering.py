@@ -20,13 +20,16 @@ ROWS_PER_CHUNK = 4_000_000
 MAX_CHUNKS = 10_000
 
 
-def with_order_chunks(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> tuple[DataFrame, int]:
+def with_order_chunks(
+    df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None
+) -> tuple[DataFrame, int]:
     """Add ``chunk`` (INT, non-decreasing in ``order_col``); also return the number of chunks.
 
     Chunk boundaries are approximate quantiles of the ordering column, so chunks stay balanced
     whatever the distribution of its values. Rows with equal order values share a chunk.
+    ``n_rows`` (an upper bound of the row count) saves counting ``df``.
     """
-    n = df.count()
+    n = df.count() if n_rows is None else n_rows
     n_chunks = max(1, min(MAX_CHUNKS, math.ceil(n / max(1, rows_per_chunk))))
     if n_chunks == 1:
         return df.withColumn("chunk", F.lit(0)), 1
@@ -46,6 +49,7 @@ def next_in_order(
     order_col: str,
     out_col: str,
     rows_per_chunk: int = ROWS_PER_CHUNK,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = the ``order_col`` value of the next row in the same partition, or NULL.
 
@@ -53,7 +57,7 @@ def next_in_order(
     unique ordering column, computed per chunk with a boundary fix-up so that no partition value
     lands in one task whole.
     """
-    chunked, _ = with_order_chunks(df, order_col, rows_per_chunk)
+    chunked, _ = with_order_chunks(df, order_col, rows_per_chunk, n_rows)
     w = Window.partitionBy(*partition_cols, "chunk").orderBy(order_col)
     local = chunked.withColumn("_next_local", F.lead(order_col).over(w))
     firsts = chunked.groupBy(*partition_cols, "chunk").agg(F.min(order_col).alias("_first"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rategraph.operators import kv as K
 from rategraph.session import fresh_path
@@ -23,6 +24,12 @@ def _ops(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_accepted(accepted_requests(_requests(spark, data_dir)))
 
 
+def position_bound(requests: DataFrame) -> int:
+    """An upper bound of the accepted positions (all key-list sizes, copies included), from one
+    scan of the raw log without deduplicating it: enough to size chunks and salts."""
+    return int(requests.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0])
+
+
 def kv_explode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions of accepted requests: request_id, pos, op, key, value."""
     return _ops(spark, data_dir)
@@ -34,7 +41,8 @@ def kv_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.replay(_ops(spark, data_dir), _snapshot(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    return K.replay(explode_accepted(accepted_requests(requests)), _snapshot(spark, data_dir), n_rows=position_bound(requests))
 
 
 def kv_multi_put(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +50,15 @@ def kv_multi_put(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.multi_get(_ops(spark, data_dir), _snapshot(spark, data_dir))
+    requests = _requests(spark, data_dir)
+    return K.multi_get(explode_accepted(accepted_requests(requests)), _snapshot(spark, data_dir), n_rows=position_bound(requests))
 
 
 def kv_request_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted = accepted_requests(_requests(spark, data_dir))
-    return K.request_replies(accepted, K.replay(explode_accepted(accepted), _snapshot(spark, data_dir)))
+    requests = _requests(spark, data_dir)
+    accepted = accepted_requests(requests)
+    replayed = K.replay(explode_accepted(accepted), _snapshot(spark, data_dir), n_rows=position_bound(requests))
+    return K.request_replies(accepted, replayed)
 
 
 def kv_apply_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +77,11 @@ def kv_snapshot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted = accepted_requests(_requests(spark, data_dir))
-    replayed = K.replay(explode_accepted(accepted), _snapshot(spark, data_dir))
-    return K.round_trip_check(accepted, replayed)
+    requests = _requests(spark, data_dir)
+    bound = position_bound(requests)
+    accepted = accepted_requests(requests)
+    replayed = K.replay(explode_accepted(accepted), _snapshot(spark, data_dir), n_rows=bound)
+    return K.round_trip_check(accepted, replayed, n_rows=bound)
 
 
 # Expected-result SQL (DuckDB dialect) for the key-value jobs. The as-of lookup is stated with an ASOF

@@ -77,7 +77,8 @@ def ratings_dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_pairs(_matrix(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    return item_pairs(load_ratings(lines), n_rows=lines.count())
 
 
 def ratings_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
