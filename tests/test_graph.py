@@ -41,6 +41,7 @@ def labels(df):
 
 
 def test_strict_and_lenient_parse(spark):
+    # made-up edge lines for the test, several deliberately malformed
     raw = ["1 2", "", "  # 5 7", "3\t4 0.5\r", "-1,2", "n5 -> n6", "7", "99999999999999999999 1", "8  9  "]
     lines = spark.createDataFrame([(i, 0, s) for i, s in enumerate(raw)], EDGE_LINES)
     strict = sorted((r["src"], r["dst"]) for r in load_edges(lines).collect())

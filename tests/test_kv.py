@@ -19,6 +19,7 @@ def requests_df(spark, rows):
     return spark.createDataFrame(full, KV_REQUESTS)
 
 
+# a made-up request log for the test; request 3 is deliberately malformed
 LOG = [
     (1, "put", ["a", "b", "a", "c"], [b"1", b"2", b"3", b""]),
     (2, "get", ["a", "z", "a", "c"], None),
@@ -44,6 +45,7 @@ def test_small_log(spark):
 
 
 def test_rejection_reasons(spark):
+    # made-up requests for the test, each deliberately malformed in one way
     rows = [(1, "get", ["a", None], None), (2, "put", ["a"], None), (3, "put", ["a"], [None]), (4, "get", ["a"], [b"x", b"y"])]
     got = {r["request_id"]: r["reason"] for r in rejected_requests(requests_df(spark, rows)).collect()}
     assert got == {1: "null_key", 2: "missing_vals", 3: "null_value"}

@@ -11,6 +11,7 @@ def counts(df):
 
 
 def test_token_rules(spark):
+    # made-up lines for the test
     lines = spark.createDataFrame([("a,,b,,",), (",a",), (",,,",), ("",), (" 4,4,05",)], "line string")
     assert counts(token_count(lines)) == {"a": 2, "b": 1, " 4": 1, "4": 1, "05": 1}
     assert counts(token_count_keep_empty(lines)) == {"a": 2, "b": 1, "": 3, " 4": 1, "4": 1, "05": 1}
