@@ -147,13 +147,21 @@ def merge_components(
         salt_cols=["src"],
         n_salts=n_salts,
     )
+    # the new edges with their endpoints' labels are read twice (contracted graph, unseen
+    # endpoints); they are as small as the new batch, so checkpoint them rather than redo the
+    # lookups against the stored labeling
+    with_both = with_both.checkpoint()
     contracted = with_both.select(F.coalesce("cs", "src").alias("src"), F.coalesce("cd", "dst").alias("dst"))
     merged = connected_components(contracted, rows_per_salt=rows_per_salt)
     relabel = merged.select(F.col("vertex").alias("component"), F.col("component").alias("new_component"))
     old = lookup_join(lab, relabel, on="component", salt_cols=["vertex"], n_salts=n_salts).select(
         "vertex", F.coalesce("new_component", "component").alias("component")
     )
-    fresh = graph_vertices(ne).join(lab, "vertex", "left_anti").join(merged, "vertex", "inner")
+    # endpoints without a label are the new vertices; no pass over the stored labeling is needed
+    unseen = with_both.select(F.when(F.col("cs").isNull(), F.col("src")).alias("vertex")).unionByName(
+        with_both.select(F.when(F.col("cd").isNull(), F.col("dst")).alias("vertex"))
+    )
+    fresh = unseen.filter(F.col("vertex").isNotNull()).distinct().join(merged, "vertex", "inner")
     return old.unionByName(fresh.select("vertex", "component"))
 
 
