@@ -96,4 +96,4 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Data
     kept = F.flatten(F.transform("stretches", lambda stretch: F.slice("lines", stretch["from"], stretch["n"])))
     text = F.array_join(F.coalesce(kept, "lines"), "\n").alias("text")
     dropped = F.coalesce("dropped", F.lit(0)).alias("dropped_lines")
-    return joined.select("row.*", text, dropped).select(*[column for column in docs.columns if column != "dropped_lines"], "dropped_lines")
+    return joined.select("row", text, dropped).select("row.*", "text", "dropped_lines").select(*[column for column in docs.columns if column != "dropped_lines"], "dropped_lines")
