@@ -13,6 +13,7 @@ folders must not exist yet.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from rategraph.plans import graph, kv, labelings, ratings, streams, tokens
@@ -27,6 +28,7 @@ QUERIES = {
     if not name.startswith("_")
     and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
+    and list(inspect.signature(getattr(module, name)).parameters) == ["spark", "data_dir"]
     and name != "base_and_later_edges"
 }
 
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         print("queries:\n  " + "\n  ".join(sorted(QUERIES)))
         print("jobs:\n  " + "\n  ".join(sorted(END_TO_END)))
         return 0
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     if args.command == "job":
         END_TO_END[args.job](spark, args.input_dir, args.output_dir)
         return 0

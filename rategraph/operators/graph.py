@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from rategraph.operators.skew import ROWS_PER_SALT, lookup_join, salts_for
 from rategraph.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def _checked(col: str) -> F.Column:
     return F.when(F.col(col).isNull(), F.raise_error(F.lit(f"NULL vertex in column {col}"))).otherwise(F.col(col))
@@ -80,7 +78,6 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     rows_per_salt: int = ROWS_PER_SALT,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Label every endpoint with the smallest vertex id of its component: ``vertex, component``.
 
@@ -98,11 +95,7 @@ def connected_components(
     n_salts = salts_for(e.count(), rows_per_salt)
     # the test comes after each round: one round on an input that is already a star forest
     # changes nothing, and skipping the test on the raw input saves a pass over it
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         # two large-star steps then one small-star step: any order of the two steps keeps the
         # components, and the extra large-star step saves about one round in five on the stored
         # graphs. Each step reads its input several times (minimum, join, centres), so the

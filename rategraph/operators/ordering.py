@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 ROWS_PER_CHUNK = 4_000_000
-MAX_CHUNKS = 10_000
 
 
 def with_order_chunks(
@@ -30,7 +29,7 @@ def with_order_chunks(
     ``n_rows`` (an upper bound of the row count) saves counting ``df``.
     """
     n = df.count() if n_rows is None else n_rows
-    n_chunks = max(1, min(MAX_CHUNKS, math.ceil(n / max(1, rows_per_chunk))))
+    n_chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
     if n_chunks == 1:
         return df.withColumn("chunk", F.lit(0)), 1
     probs = [i / n_chunks for i in range(1, n_chunks)]

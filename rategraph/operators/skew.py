@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 # rows a single join task should receive from one key before the key is spread
 ROWS_PER_SALT = 2_000_000
-MAX_SALTS = 4096
 
 
 def salts_for(n_rows: int, rows_per_salt: int = ROWS_PER_SALT) -> int:
     """How many salt values a table of ``n_rows`` needs so no salt of a key exceeds the budget."""
-    return max(1, min(MAX_SALTS, math.ceil(n_rows / max(1, rows_per_salt))))
+    return max(1, math.ceil(n_rows / max(1, rows_per_salt)))
 
 
 def lookup_join(

@@ -23,13 +23,6 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ratings(_lines(spark, data_dir))
 
 
-def cosine_size_hint(lines: DataFrame) -> tuple[int, int]:
-    """Upper bounds of the matrix's rows and width from the raw lines (commas per line), without
-    parsing any field: enough to size the cosine blocks."""
-    row = lines.agg(F.count(F.lit(1)).alias("n"), F.max(F.regexp_count("line", F.lit(","))).alias("w")).first()
-    return int(row["n"]), int(row["w"] or 0)
-
-
 def ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed matrix: line_id, file, item, ratings (valid lines only)."""
     return _matrix(spark, data_dir)
@@ -78,17 +71,17 @@ def ratings_dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    return item_pairs(load_ratings(lines), n_rows=lines.count())
+    return item_pairs(load_ratings(lines))
 
 
 def ratings_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    return item_cosine(load_ratings(lines), size_hint=cosine_size_hint(lines))
+    return item_cosine(load_ratings(lines))
 
 
 def ratings_item_cosine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    sims = item_cosine(load_ratings(lines), size_hint=cosine_size_hint(lines))
+    sims = item_cosine(load_ratings(lines))
     text = F.concat_ws(",", F.col("item_a"), F.col("item_b"), fixed_or_nan(F.col("similarity"), 2))
     return sims.select("line_a", "line_b", text.alias("text"))
 
@@ -96,7 +89,7 @@ def ratings_item_cosine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_item_cosine_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     last_lines = R.dedupe_titles(load_ratings(lines))
-    return item_cosine(last_lines, size_hint=cosine_size_hint(lines)).select("item_a", "item_b", "similarity")
+    return item_cosine(last_lines).select("item_a", "item_b", "similarity")
 
 
 def ratings_normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:

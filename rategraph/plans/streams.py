@@ -1,62 +1,79 @@
 """Streaming jobs run to completion over the stored tables, returning their final results.
 
 Each job reads its table as a file stream (``availableNow``), keeps its state and progress under a
-fresh folder in the shared checkpoint root, and returns the state it reached.
+fresh folder in the shared checkpoint root, and returns the state it reached. A table may be one file or a
+folder of files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rategraph.session import fresh_path
-from rategraph.sources.tables import read_table
+from rategraph.sources.tables import KV_REQUESTS, read_table, table_path
 from rategraph.streaming import components_stream as C
 from rategraph.streaming import kv_stream as S
+from rategraph.streaming.versions import table_stream
 
 # micro-batches between compactions of the key-value state
 COMPACT_EVERY = 50
+# files of the request log in a micro-batch
+LOG_FILES = 64
 
 
-def kv_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store state after streaming the whole request log: key, value."""
+def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, table_path(data_dir, "kv_requests"), KV_REQUESTS, LOG_FILES)
+
+
+def _kept_state(spark: SparkSession, data_dir: str) -> str:
+    """Stream the whole request log into a new state folder and return it."""
     state_dir = fresh_path(spark, "kv_stream_state")
     snapshot = read_table(spark, data_dir, "kv_snapshot")
-    requests = S.request_stream(spark, data_dir, glob="kv_requests.parquet")
-    query = S.run_state_stream(requests, state_dir, snapshot=snapshot, compact_every=COMPACT_EVERY)
-    query.awaitTermination()
-    return S.current_state(spark, snapshot, state_dir)
+    S.run_state_stream(_request_log(spark, data_dir), state_dir, snapshot=snapshot, compact_every=COMPACT_EVERY).awaitTermination()
+    return state_dir
+
+
+def kv_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store state after streaming the whole request log: key, value."""
+    return S.current_state(spark, read_table(spark, data_dir, "kv_snapshot"), _kept_state(spark, data_dir))
+
+
+def kv_rejected_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests the streaming store refused, one row per request: request_id, op, reason."""
+    return S.rejected_log(spark, _kept_state(spark, data_dir))
 
 
 def kv_stream_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies emitted by the streaming store: request_id, pos, op, key, result."""
-    out_dir = fresh_path(spark, "kv_stream_replies")
-    replies = S.reply_stream(S.request_stream(spark, data_dir, glob="kv_requests.parquet"), read_table(spark, data_dir, "kv_snapshot"))
-    query = S.run_reply_stream(replies, out_dir)
-    query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/replies")
+    state_dir = fresh_path(spark, "kv_stream_replies")
+    S.run_reply_stream(_request_log(spark, data_dir), read_table(spark, data_dir, "kv_snapshot"), state_dir).awaitTermination()
+    return S.replies_log(spark, state_dir)
+
+
+def _labelled_batches(spark: SparkSession, data_dir: str) -> str:
+    """Label the initial load, stop, resume with the later loads, and return the state folder.
+
+    Loads arrive in ascending order: each is written as files of its own, and the stream reads files in the order
+    in which they were written.
+    """
+    state_dir, arrivals = fresh_path(spark, "components_stream"), fresh_path(spark, "arriving_edges")
+    lines = read_table(spark, data_dir, "edge_lines")
+    loads = [row["batch"] for row in lines.select("batch").distinct().orderBy("batch").collect()]  # a row per load
+    for arriving in (loads[:1], loads[1:]):
+        for load in arriving:
+            lines.filter(F.col("batch").eqNullSafe(load)).write.parquet(f"{arrivals}/load-{load}")
+        if arriving:
+            edges = C.edge_line_stream(spark, f"{arrivals}/load-*", max_files_per_trigger=LOG_FILES)
+            C.run_components_stream(edges, state_dir).awaitTermination()
+    return state_dir
 
 
 def components_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component labels after streaming all edge lines: vertex, component."""
-    state_dir = fresh_path(spark, "components_stream")
-    query = C.run_components_stream(C.edge_line_stream(spark, data_dir, glob="edge_lines.parquet"), state_dir)
-    query.awaitTermination()
-    return C.latest_labeling(spark, state_dir)
+    return C.latest_labeling(spark, _labelled_batches(spark, data_dir))
 
 
 def components_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed edge lines the labeling stream set aside: line_id, batch, line."""
-    state_dir = fresh_path(spark, "components_stream")
-    C.run_components_stream(C.edge_line_stream(spark, data_dir, glob="edge_lines.parquet"), state_dir).awaitTermination()
-    quarantined = C.quarantined_lines(spark, state_dir)
-    return quarantined if quarantined is not None else spark.createDataFrame([], "line_id BIGINT, batch INT, line STRING")
-
-
-def kv_rejected_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests the streaming store refused, one row per request: request_id, op, reason."""
-    state_dir = fresh_path(spark, "kv_stream_state")
-    snapshot = read_table(spark, data_dir, "kv_snapshot")
-    requests = S.request_stream(spark, data_dir, glob="kv_requests.parquet")
-    S.run_state_stream(requests, state_dir, snapshot=snapshot, compact_every=COMPACT_EVERY).awaitTermination()
-    rejected = S.rejected_log(spark, state_dir)
-    return rejected if rejected is not None else spark.createDataFrame([], "request_id BIGINT, op STRING, reason STRING")
+    return C.quarantined_lines(spark, _labelled_batches(spark, data_dir))

@@ -7,19 +7,24 @@ a fresh folder of its own, so tests and laptops work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "rategraph") -> SparkSession:
-    """A session with the settings the jobs are tuned for: AQE on, Arrow on, UTC, no UI."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "rategraph") -> SparkSession:
+    """A session with the settings the jobs are tuned for: AQE on, Arrow on, UTC, no UI.
+
+    Without ``master`` and ``shuffle_partitions`` those of ``spark-submit`` or the cluster hold.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -61,7 +66,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root, for one run's table versions."""
     root = checkpoint_root(spark)
-    path = f"{root}/rategraph/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/rategraph/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from rategraph.sources.parse import parsed_once
 from rategraph.sources.text import read_lines
 
-_SKIP = r"^[ \t\r]*(#|$)"
-_STRICT = r"^[ \t\r]*([0-9]+)\s+([0-9]+)(\s.*)?$"
+_SKIP = r"^[ \t\r]*(#|\z)"
+_STRICT = r"^[ \t\r]*([0-9]+)\s+([0-9]+)(?:\s|\z)"
 
 
 def _edge_fields(skipped: Column, src_text: Column, dst_text: Column) -> Column:
@@ -45,7 +45,7 @@ def parse_edge_lines_lenient(lines: DataFrame, line_col: str = "line") -> DataFr
     """Lenient parse: endpoints are the first two digit runs of the line."""
     line = F.col(line_col)
     runs = F.regexp_extract_all(line, F.lit("[0-9]+"), 0)
-    skipped = line.rlike(r"^\s*(#|$)")
+    skipped = line.rlike(r"^\s*(#|\z)")
     return parsed_once(lines, _edge_fields(skipped, F.get(runs, 0), F.get(runs, 1)))
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from rategraph.sources.parse import parsed_once
 from rategraph.sources.text import read_lines
 
-_INTEGER_FIELD = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_FIELD = r"^ *[+-]?[0-9]+ *\z"
 # after the title, a valid line holds only digits, signs, spaces and commas; possessive
 # quantifiers keep this a single linear pass over the line
-_PLAIN_LINE = r"^[^,]*+[0-9 ,+-]*+$"
+_PLAIN_LINE = r"^[^,]*+[0-9 ,+-]*+\z"
 
 
 def _field_ok(x: Column) -> Column:

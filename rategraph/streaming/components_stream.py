@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rategraph.operators.graph import merge_components
 from rategraph.sources.edges import parse_edge_lines
 from rategraph.sources.tables import EDGE_LINES
+from rategraph.streaming.versions import committed_runs, read_runs
 
 LABELING_SCHEMA = "vertex BIGINT, component BIGINT"
 
@@ -32,28 +33,13 @@ def edge_line_stream(spark: SparkSession, source_dir: str, glob: str = "*.parque
     )
 
 
-def _versions(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LABELING_SCHEMA + ", batch_id BIGINT, run STRING").parquet(f"{state_dir}/labeling")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 def latest_labeling(spark: SparkSession, state_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The newest stored labeling (of batches before ``before_batch``); empty when there is none."""
-    versions = _versions(spark, state_dir)
-    if versions is None:
-        return spark.createDataFrame([], LABELING_SCHEMA)
-    if before_batch is not None:
-        versions = versions.filter(F.col("batch_id") < before_batch)
-    newest = versions.agg(F.max("batch_id").alias("b")).first()["b"]
-    if newest is None:
+    """The newest committed labeling (of micro-batches before ``before_batch``); empty when there is none."""
+    runs = committed_runs(spark, f"{state_dir}/labeling")
+    known = [batch_id for batch_id in runs if before_batch is None or batch_id < before_batch]
+    if not known:
         return spark.createDataFrame([], LABELING_SCHEMA)
-    one = versions.filter(F.col("batch_id") == newest)
-    first_run = one.agg(F.min("run").alias("r")).first()["r"]
-    return one.filter(F.col("run") == first_run).select("vertex", "component")
+    return spark.read.schema(LABELING_SCHEMA).parquet(runs[max(known)])
 
 
 def _labeling_writer(state_dir: str):
@@ -80,11 +66,6 @@ def run_components_stream(lines: DataFrame, state_dir: str, available_now: bool
     return writer.start()
 
 
-def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        q = spark.read.schema("line_id BIGINT, batch INT, line STRING, batch_id BIGINT, run STRING").parquet(f"{state_dir}/quarantine")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return q.dropDuplicates(["line_id"]).select("line_id", "batch", "line")
+def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The malformed lines of all finished micro-batches: line_id, batch, line."""
+    return read_runs(spark, f"{state_dir}/quarantine", "line_id BIGINT, batch INT, line STRING")

@@ -8,31 +8,23 @@ micro-batch replayed after a restart) applies once. Each write goes to a new fol
 ``batch_id=N``, so nothing is ever overwritten and a replay only adds identical rows, which the
 fold ignores. Progress is checkpointed by Structured Streaming under the state folder.
 
-Reply stream (``run_reply_stream``): answers every position as it arrives. Positions are
-grouped by key into ``applyInPandasWithState``; the state per key is the latest applied version
-and value (kept in the state store, so a restart resumes it). Within a micro-batch a key's rows
-are applied in (request_id, pos) order; a key seen for the first time starts from its snapshot
-value, attached by a stream-static join. Redelivered copies are dropped within a watermark on
-the client clock (one day by default).
+Reply stream (``run_reply_stream``): keeps the same state and also answers every position of a micro-batch
+by replaying it over the state before it.
 """
 
 from __future__ import annotations
 
-import sys
 import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from rategraph.operators.kv import replay
+from rategraph.operators.skew import lookup_join, salts_for
+from rategraph.session import ensure_checkpoint_dir
 from rategraph.sources.kv import explode_accepted, rejection_reason
 from rategraph.sources.tables import KV_REQUESTS
-
-# the per-key state function runs in Python workers; ship its code with the task
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rategraph.streaming.versions import committed_runs, read_runs
 
 DELTA_SCHEMA = "key STRING, v STRUCT<from_log: INT, request_id: BIGINT, pos: INT, value: BINARY>"
 
@@ -75,49 +67,13 @@ def _versioned_snapshot(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def fold_state(snapshot: DataFrame, deltas: DataFrame | None) -> DataFrame:
-    """Snapshot plus deltas: key, value with the highest version per key (snapshot lowest)."""
-    rows = _versioned_snapshot(snapshot)
-    if deltas is not None:
-        rows = rows.unionByName(deltas.select("key", "v"))
-    return rows.groupBy("key").agg(F.max("v").alias("v")).select("key", F.col("v.value").alias("value"))
-
-
-def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema + ", batch_id BIGINT, run STRING").parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def _latest_base(spark: SparkSession, state_dir: str, upto: int | None) -> tuple[DataFrame | None, int]:
-    """The newest compacted base written through a batch <= ``upto``, and that batch (or -1)."""
-    bases = _read_parts(spark, f"{state_dir}/base", DELTA_SCHEMA)
-    if bases is None:
-        return None, -1
-    if upto is not None:
-        bases = bases.filter(F.col("batch_id") <= upto)
-    newest = bases.agg(F.max("batch_id").alias("b")).first()["b"]
-    if newest is None:
-        return None, -1
-    one = bases.filter(F.col("batch_id") == newest)
-    first_run = one.agg(F.min("run").alias("r")).first()["r"]
-    return one.filter(F.col("run") == first_run).select("key", "v"), int(newest)
-
-
 def _folded_versions(spark: SparkSession, snapshot: DataFrame, state_dir: str, upto: int | None) -> DataFrame:
-    """key, v (latest version) over the newest base, or the snapshot, and the later deltas."""
-    base, base_batch = _latest_base(spark, state_dir, upto)
-    rows = _versioned_snapshot(snapshot) if base is None else base
-    deltas = _read_parts(spark, f"{state_dir}/deltas", DELTA_SCHEMA)
-    if deltas is not None:
-        deltas = deltas.filter(F.col("batch_id") > base_batch)
-        if upto is not None:
-            deltas = deltas.filter(F.col("batch_id") <= upto)
-        rows = rows.unionByName(deltas.select("key", "v"))
-    return rows.groupBy("key").agg(F.max("v").alias("v"))
+    """key, v (latest version) over the newest compacted base, or the snapshot, and the later deltas."""
+    bases = {n: path for n, path in committed_runs(spark, f"{state_dir}/base").items() if upto is None or n <= upto}
+    newest = max(bases, default=-1)
+    rows = spark.read.schema(DELTA_SCHEMA).parquet(bases[newest]) if bases else _versioned_snapshot(snapshot)
+    deltas = read_runs(spark, f"{state_dir}/deltas", DELTA_SCHEMA, after=newest, upto=upto)
+    return rows.unionByName(deltas).groupBy("key").agg(F.max("v").alias("v"))
 
 
 def current_state(spark: SparkSession, snapshot: DataFrame, state_dir: str, before_batch: int | None = None) -> DataFrame:
@@ -133,10 +89,9 @@ def compact_state(spark: SparkSession, snapshot: DataFrame, state_dir: str, thro
     folded.write.parquet(f"{state_dir}/base/batch_id={through_batch}/run={uuid.uuid4().hex[:12]}")
 
 
-def rejected_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
+def rejected_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Requests refused by the stream so far, one row per request: request_id, op, reason."""
-    rej = _read_parts(spark, f"{state_dir}/rejected", "request_id BIGINT, op STRING, reason STRING")
-    return None if rej is None else rej.dropDuplicates(["request_id"]).select("request_id", "op", "reason")
+    return read_runs(spark, f"{state_dir}/rejected", "request_id BIGINT, op STRING, reason STRING").dropDuplicates(["request_id"])
 
 
 def _state_writer(state_dir: str, snapshot: DataFrame | None, compact_every: int):
@@ -174,71 +129,52 @@ def run_state_stream(
     return writer.start()
 
 
-REPLY_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("result", T.BinaryType()),
-    ]
-)
-KEY_STATE_SCHEMA = "request_id LONG, pos INT, value BINARY"
-
-
-def _answer_key(key, chunks, state):
-    """Answer one key's positions of a micro-batch in serial order, carrying its latest value."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["request_id", "pos"], kind="stable")
-    if state.exists:
-        last_id, last_pos, value = state.get
-        version = (int(last_id), int(last_pos))
-    else:
-        stored = rows["stored"].iloc[0]
-        value = b"" if stored is None else bytes(stored)
-        version = None
-    results = []
-    for rid, pos, op, new in zip(rows["request_id"], rows["pos"], rows["op"], rows["value"]):
-        results.append(value)
-        current = (int(rid), int(pos))
-        if op == "put" and (version is None or current > version):
-            value, version = bytes(new), current
-    if version is not None:
-        state.update((version[0], version[1], value))
-    yield pd.DataFrame(
-        {
-            "request_id": rows["request_id"].astype("int64"),
-            "pos": rows["pos"].astype("int32"),
-            "op": rows["op"],
-            "key": rows["key"],
-            "result": results,
-        }
-    )
+REPLY_SCHEMA = "request_id BIGINT, pos INT, op STRING, key STRING, result BINARY"
 
 
-def reply_stream(requests: DataFrame, snapshot: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Streaming replies: request_id, pos, op, key, result (what the position read or replaced).
+def _answers(spark: SparkSession, requests: DataFrame, snapshot: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+    """What each position reads or replaces, given the state that earlier micro-batches left.
 
-    Redelivered copies are dropped when they arrive within ``dedupe_delay`` of the newest client
-    clock seen; the delay also bounds how late (by client clock) a request may arrive and still be
-    answered, and how long request ids are remembered.
+    A put that arrives after a newer put of its key is answered but changes nothing.
     """
-    unique = requests.withWatermark("sent_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
-    classified = unique.withColumn("reason", rejection_reason(F.col("op"), F.col("keys"), F.col("vals")))
-    ops = explode_accepted(_accepted(classified))
-    with_stored = ops.join(snapshot.select("key", F.col("value").alias("stored")), "key", "left")
-    return with_stored.groupBy("key").applyInPandasWithState(
-        _answer_key, REPLY_SCHEMA, KEY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
+    before = _folded_versions(spark, snapshot, state_dir, batch_id - 1).checkpoint()
+    newest = before.select("key", F.col("v.request_id").alias("last_id"), F.col("v.pos").alias("last_pos"))
+    ops = explode_accepted(_accepted(requests))
+    known = lookup_join(ops, newest, on="key", salt_cols=["request_id", "pos"], n_salts=salts_for(ops.count()))
+    late = (F.col("op") == "put") & (F.struct("request_id", "pos") < F.struct("last_id", "last_pos")) & F.col("last_id").isNotNull()
+    marked = known.withColumn("op", F.when(late, F.lit("late put")).otherwise(F.col("op")))
+    found = replay(marked, before.select("key", F.col("v.value").alias("value")))
+    return found.withColumn("op", F.when(F.col("op") == "late put", F.lit("put")).otherwise(F.col("op")))
+
+
+def run_reply_stream(requests: DataFrame, snapshot: DataFrame, state_dir: str, available_now: bool = True, compact_every: int = 0):
+    """Start the reply stream; returns the StreamingQuery. ``replies_log`` reads what it has answered.
+
+    Every request is answered once, however late it arrives: redelivered copies are found among the ids of
+    all earlier micro-batches. The work is the batch replay over the new requests, so a hot key is spread
+    over tasks.
+    """
+    keep_state = _state_writer(state_dir, snapshot, compact_every)
 
-def run_reply_stream(replies: DataFrame, out_dir: str, available_now: bool = True):
-    """Write replies continuously as Parquet under ``out_dir`` (checkpoint beside it)."""
-    writer = (
-        replies.writeStream.format("parquet")
-        .option("path", f"{out_dir}/replies")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .outputMode("append")
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = read_runs(spark, f"{state_dir}/seen", "request_id BIGINT", upto=batch_id - 1)
+        new = batch.join(seen, "request_id", "left_anti").persist()
+        classified = _classified(new)
+        run = uuid.uuid4().hex[:12]
+        answers = _answers(spark, classified, snapshot, state_dir, batch_id)
+        answers.write.parquet(f"{state_dir}/replies/batch_id={batch_id}/run={run}")
+        classified.select("request_id").write.parquet(f"{state_dir}/seen/batch_id={batch_id}/run={run}")
+        keep_state(new, batch_id)
+        new.unpersist()
+
+    ensure_checkpoint_dir(requests.sparkSession)
+    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", f"{state_dir}/_checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def replies_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All answers so far: request_id, pos, op, key, result."""
+    return read_runs(spark, f"{state_dir}/replies", REPLY_SCHEMA)

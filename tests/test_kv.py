@@ -66,7 +66,8 @@ def test_string_hash_and_shards(spark):
     }
     three = {r["key"]: r["shard"] for r in K.snapshot_shards(df, 3).collect()}
     assert three["hello"] == 1 and three["polygenelubricants"] == 1
-    assert df.select(java_string_hash(df["key"]).alias("h")).count() == len(keys)
+    hashes = {r["key"]: r["h"] for r in df.select("key", java_string_hash(df["key"]).alias("h")).collect()}
+    assert hashes["hello"] == 99162322 and hashes["polygenelubricants"] == -2147483648
 
 
 def test_chunked_replay_matches_single_chunk(spark):

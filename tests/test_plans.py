@@ -41,15 +41,9 @@ def test_batch_filter_and_columns_reach_the_scan(spark):
 
 def test_size_bounds_from_raw_tables_are_upper_bounds(spark):
     from rategraph.plans.kv import position_bound
-    from rategraph.plans.ratings import cosine_size_hint
     from rategraph.sources.kv import accepted_requests, explode_accepted
 
     for scale in ("sf0.01", "odd"):
         data_dir = os.path.join(data_root(), scale)
         requests = read_table(spark, data_dir, "kv_requests")
         assert position_bound(requests) >= explode_accepted(accepted_requests(requests)).count()
-        lines = read_table(spark, data_dir, "rating_lines")
-        n_bound, width_bound = cosine_size_hint(lines)
-        matrix = load_ratings(lines)
-        assert n_bound >= matrix.count()
-        assert width_bound >= matrix.agg(F.max(F.size("ratings"))).first()[0]

@@ -66,10 +66,10 @@ def test_kv_reply_stream_in_log_order_equals_replay(spark, scratch):
     os.makedirs(source)
     out = os.path.join(scratch, "out")
     _feed(parts, source, 1)
-    S.run_reply_stream(S.reply_stream(S.request_stream(spark, source), snapshot), out).awaitTermination()
+    S.run_reply_stream(S.request_stream(spark, source), snapshot, out).awaitTermination()
     _feed(parts, source, 3)
-    S.run_reply_stream(S.reply_stream(S.request_stream(spark, source), snapshot), out).awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "replies"))
+    S.run_reply_stream(S.request_stream(spark, source), snapshot, out).awaitTermination()
+    got = S.replies_log(spark, out)
     assert_same_rows(got.toPandas(), duckdb_frame(data_dir, kv_jobs.SERIAL_REPLAY_SQL))
 
 
@@ -105,3 +105,41 @@ def test_stream_quarantine_and_rejections_equal_the_batch_ones(spark):
     assert_same_rows(
         streams.kv_rejected_stream(spark, data_dir).toPandas(), duckdb_frame(data_dir, kv_jobs.REJECTED_REQUESTS_SQL)
     )
+
+
+def test_late_requests_are_answered_and_old_puts_do_not_win(spark, scratch):
+    # made-up requests: the second file holds an earlier put, a late get from days before and a redelivery
+    schema = "request_id long, client string, op string, keys array<string>, vals array<binary>, sent_at timestamp"
+    new = [(10, "c", "put", ["k"], [b"new"], "2026-11-09"), (11, "c", "get", ["k"], None, "2026-11-09")]
+    old = [(3, "c", "put", ["k"], [b"old"], "2026-11-02"), (12, "c", "get", ["k", "x"], None, "2026-11-02"), new[0]]
+    snapshot = spark.createDataFrame([("x", b"stored")], "key string, value binary")
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    for rows in (new, old):
+        table = spark.createDataFrame([(*row[:5], None) for row in rows], schema)
+        table.coalesce(1).write.mode("append").parquet(source)
+        S.run_reply_stream(S.request_stream(spark, source), snapshot, state).awaitTermination()
+    got = {(r["request_id"], r["pos"]): bytes(r["result"]) for r in S.replies_log(spark, state).collect()}
+    assert len(got) == S.replies_log(spark, state).count() == 5
+    assert got[(10, min(p for i, p in got if i == 10))] == b""
+    assert [value for key, value in sorted(got.items())] == [b"new", b"", b"new", b"new", b"stored"]
+    assert {r["key"]: bytes(r["value"]) for r in S.current_state(spark, snapshot, state).collect()} == {"k": b"new", "x": b"stored"}
+
+
+def test_half_written_runs_do_not_count(spark, scratch):
+    labels = spark.createDataFrame([(v, 1) for v in range(1, 11)], "vertex long, component long")
+    labels.write.parquet(f"{scratch}/labeling/batch_id=0/run=b")
+    labels.limit(3).write.parquet(f"{scratch}/labeling/batch_id=0/run=a")
+    os.rename(f"{scratch}/labeling/batch_id=0/run=a/_SUCCESS", f"{scratch}/marker")  # as an interrupted write leaves it
+    assert C.latest_labeling(spark, scratch).count() == 10
+
+
+def test_stream_queries_read_tables_that_are_folders(spark, scratch):
+    from rategraph.plans import streams
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    for name in ("kv_requests", "kv_snapshot", "edge_lines"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert_same_rows(streams.kv_stream_state(spark, scratch).toPandas(), duckdb_frame(data_dir, kv_jobs.NEXT_STATE_SQL))
+    assert_same_rows(streams.kv_stream_replies(spark, scratch).toPandas(), duckdb_frame(data_dir, kv_jobs.SERIAL_REPLAY_SQL))
+    expected = connected_components(load_edges(spark.read.parquet(f"{data_dir}/edge_lines.parquet")))
+    assert_same_rows(streams.components_stream(spark, scratch).toPandas(), expected.toPandas())
