@@ -10,7 +10,8 @@ keys read as empty bytes, as the store answers them.
 - ``apply_log``: the next state. One partial aggregation: the maximum of (from_log, request_id,
   pos, value) per key, so the latest write wins and a snapshot value survives only if never written.
 - ``multi_get``: lookups against the snapshot, with hot keys spread over salts.
-- shard hashing and per-shard batching for loading a sharded store.
+- ``version_history``: all values of each key with their lifetimes and reads.
+- shard hashing, per-shard batching for loading a sharded store, and what moves when it grows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.window import Window
 from rategraph.functions.text import string_hash
 from rategraph.operators.ordering import ROWS_PER_CHUNK, next_in_order, with_order_chunks
 from rategraph.operators.skew import ROWS_PER_SALT, lookup_join, salts_for
+from rategraph.session import ensure_checkpoint_dir
 
 
 def _empty() -> F.Column:
@@ -118,6 +120,55 @@ def snapshot_shards(state: DataFrame, n_shards: int = 2) -> DataFrame:
     return hashed.select("key", "hash", shard_of(F.col("hash"), n_shards).alias("shard"))
 
 
+def moved_entries(state: DataFrame, n_before: int, n_after: int) -> DataFrame:
+    """What must move when a store grows or shrinks: ``key, value, from_shard, to_shard``.
+
+    Entries whose shard is the same among ``n_before`` and ``n_after`` nodes stay and have no row.
+    """
+    hashed = state.select("key", "value", string_hash(F.col("key")).alias("hash"))
+    placed = hashed.select("key", "value", shard_of(F.col("hash"), n_before).alias("from_shard"), shard_of(F.col("hash"), n_after).alias("to_shard"))
+    return placed.filter(F.col("from_shard") != F.col("to_shard"))
+
+
+def version_history(ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None) -> DataFrame:
+    """Every value a key has had, with the puts that wrote and replaced it and the gets that read it.
+
+    Returns ``key, version, value, from_request_id, from_pos, to_request_id, to_pos, n_reads``. Version 0 is
+    the value in ``state``, if there is one; the puts count from 1. Reads of a key without a version count
+    nowhere. Positions are numbered per key and chunk of the log without their values, which join at the end.
+    """
+    ensure_checkpoint_dir(ops.sparkSession)
+    chunked, _ = with_order_chunks(ops.select("request_id", "pos", "op", "key"), "request_id", rows_per_chunk, n_rows)
+    is_put = F.when(F.col("op") == "put", 1).otherwise(0).cast("bigint")
+    so_far = Window.partitionBy("key", "chunk").orderBy("request_id", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunked.groupBy("key", "chunk").agg(F.sum(is_put).alias("n")).select(
+        "key", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    numbered = chunked.withColumn("own", F.sum(is_put).over(so_far)).join(carried, ["key", "chunk"])
+    version, place = F.col("own") + F.col("before"), F.struct("request_id", "pos")
+    nowhere = F.lit(None).cast("struct<request_id: bigint, pos: int>")
+    # a put opens its version and ends the one before; a get is a read of the current one
+    opens = F.struct(version.alias("version"), place.alias("from"), nowhere.alias("to"), F.lit(0).alias("reads"))
+    ends = F.struct((version - 1).alias("version"), nowhere.alias("from"), place.alias("to"), F.lit(0).alias("reads"))
+    reads = F.struct(version.alias("version"), nowhere.alias("from"), nowhere.alias("to"), F.lit(1).alias("reads"))
+    events = numbered.select("key", F.inline(F.when(F.col("op") == "put", F.array(opens, ends)).otherwise(F.array(reads))))
+    spans = events.groupBy("key", "version").agg(F.max("from").alias("from"), F.max("to").alias("to"), F.sum("reads").alias("n_reads")).checkpoint()
+    written = ops.filter(F.col("op") == "put").select(F.struct("request_id", "pos").alias("from"), "value")
+    later = spans.filter("version > 0").join(written, "from")
+    first = state.select("key", "value").join(spans.filter("version = 0"), "key", "left")
+    return first.unionByName(later).select(
+        "key",
+        F.coalesce("version", F.lit(0)).alias("version"),
+        "value",
+        F.col("from.request_id").alias("from_request_id"),
+        F.col("from.pos").alias("from_pos"),
+        F.col("to.request_id").alias("to_request_id"),
+        F.col("to.pos").alias("to_pos"),
+        F.coalesce("n_reads", F.lit(0)).alias("n_reads"),
+    )
+
+
 def _in_shard(shard: int):
     return lambda x: x["shard"] == shard
 

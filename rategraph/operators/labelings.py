@@ -1,14 +1,13 @@
 """Audits of component labelings ``(run, vertex, component)`` written by several solver runs.
 
-Each run is one labeling; exact repeated rows count once. Comparisons are made per unordered pair
-of runs. Rows are paired only through equi-joins on the vertex, so the work per vertex is bounded
-by the number of runs, and every count is a partial aggregation. The pairs of runs come from a
-join of the distinct run names, a table with one row per run.
+Each run is one labeling; exact repeated rows count once. Comparisons are made per unordered pair of runs
+and rest on one list of faults. Whatever all runs agree on is dropped before rows are spread over pairs of
+runs, so the rows that move grow with the disagreement and not with the number of pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,12 +18,23 @@ def _distinct_rows(labelings: DataFrame) -> DataFrame:
 def run_pairs(labelings: DataFrame) -> DataFrame:
     """Every unordered pair of distinct run names: ``run_a < run_b``."""
     runs = labelings.select("run").distinct()
-    return (
-        runs.select(F.col("run").alias("run_a"))
-        .join(runs.select(F.col("run").alias("run_b")), F.col("run_a") < F.col("run_b"))
+    return runs.select(F.col("run").alias("run_a")).join(runs.select(F.col("run").alias("run_b")), F.col("run_a") < F.col("run_b"))
+
+
+def _other_runs(labelings: DataFrame) -> DataFrame:
+    """For every run each of the others: ``run, other``."""
+    pairs = run_pairs(labelings)
+    return pairs.select(F.col("run_a").alias("run"), F.col("run_b").alias("other")).unionByName(
+        pairs.select(F.col("run_b").alias("run"), F.col("run_a").alias("other"))
     )
 
 
+def _faults(found: DataFrame, id_col: str, fault_a: str, fault_b: str) -> DataFrame:
+    """Faults of ``run`` against ``other`` as rows of their pair, named by which of the two is run_a."""
+    fault = F.when(F.col("run") < F.col("other"), F.lit(fault_a)).otherwise(F.lit(fault_b))
+    return found.select(F.least("run", "other").alias("run_a"), F.greatest("run", "other").alias("run_b"), fault.alias("fault"), F.col(id_col).alias("id"))
+
+
 def check_component_roots(labelings: DataFrame) -> DataFrame:
     """Per run and label: n_vertices carrying it and root_ok (the label labels itself)."""
     rows = _distinct_rows(labelings)
@@ -34,53 +44,56 @@ def check_component_roots(labelings: DataFrame) -> DataFrame:
     )
 
 
+def partition_faults(labelings: DataFrame) -> DataFrame:
+    """Why two runs are not the same partition: ``run_a, run_b, fault, id``.
+
+    ``only_a`` and ``only_b`` name a vertex that the other run lacks. ``split`` names a label of run_a that
+    meets two or more labels of run_b on the vertices of both, ``merged`` a label of run_b that meets two or
+    more of run_a.
+    """
+    rows = _distinct_rows(labelings)
+    n_runs = rows.select("run").distinct().count()
+    lacking = rows.groupBy("vertex").agg(F.collect_set("run").alias("runs")).filter(F.size("runs") < n_runs)
+    lacking = lacking.select("vertex", "runs", F.explode("runs").alias("run")).join(_other_runs(labelings), "run")
+    unmatched = _faults(lacking.filter(~F.array_contains("runs", F.col("other"))), "vertex", "only_a", "only_b")
+    # a label meets several labels if the smallest and the largest of them differ
+    spans = rows.groupBy("vertex", F.col("run").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = rows.join(spans, "vertex").filter(F.col("run") != F.col("other"))
+    met = met.groupBy("run", "other", "component").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return unmatched.unionByName(_faults(met.filter("low != high"), "component", "split", "merged"))
+
+
+def labeling_faults(labelings: DataFrame) -> DataFrame:
+    """Why two runs are not the same well-rooted partition: ``run_a, run_b, fault, id``.
+
+    Adds ``root_a`` and ``root_b`` to ``partition_faults``: a label that the run does not give to the vertex
+    of the same id. A pair of runs without a row passes ``verify_labelings``.
+    """
+    rootless = check_component_roots(labelings).filter(~F.col("root_ok")).join(_other_runs(labelings), "run")
+    return partition_faults(labelings).unionByName(_faults(rootless, "component", "root_a", "root_b"))
+
+
 def compare_labelings(labelings: DataFrame) -> DataFrame:
     """Per pair of runs: vertex counts, unmatched vertices, split and merged labels, equivalence.
 
     n_split counts labels of run_a paired with two or more labels of run_b over the shared
     vertices; n_merged the reverse. Equivalent means no unmatched vertex, split or merge.
     """
-    rows = _distinct_rows(labelings)
-    sizes = rows.groupBy("run").agg(F.countDistinct("vertex").alias("n"))
-    a = rows.select(F.col("run").alias("run_a"), "vertex", F.col("component").alias("la"))
-    b = rows.select(F.col("run").alias("run_b"), "vertex", F.col("component").alias("lb"))
-    shared = a.join(b, "vertex").filter(F.col("run_a") < F.col("run_b"))
-    common = shared.groupBy("run_a", "run_b").agg(F.countDistinct("vertex").alias("n_common"))
-    label_pairs = shared.select("run_a", "run_b", "la", "lb").distinct()
-    split = (
-        label_pairs.groupBy("run_a", "run_b", "la")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .groupBy("run_a", "run_b")
-        .agg(F.count_if(F.col("k") > 1).alias("n_split"))
-    )
-    merged = (
-        label_pairs.groupBy("run_a", "run_b", "lb")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .groupBy("run_a", "run_b")
-        .agg(F.count_if(F.col("k") > 1).alias("n_merged"))
+    sizes = labelings.groupBy("run").agg(F.countDistinct("vertex").alias("n"))
+    counts = partition_faults(labelings).groupBy("run_a", "run_b").agg(
+        F.count_if(F.col("fault").isin("only_a", "only_b")).alias("n_unmatched"),
+        F.count_if(F.col("fault") == "split").alias("n_split"),
+        F.count_if(F.col("fault") == "merged").alias("n_merged"),
     )
     pairs = (
         run_pairs(labelings)
         .join(sizes.select(F.col("run").alias("run_a"), F.col("n").alias("n_a")), "run_a")
         .join(sizes.select(F.col("run").alias("run_b"), F.col("n").alias("n_b")), "run_b")
-        .join(common, ["run_a", "run_b"], "left")
-        .join(split, ["run_a", "run_b"], "left")
-        .join(merged, ["run_a", "run_b"], "left")
-    )
-    n_common = F.coalesce("n_common", F.lit(0).cast("bigint"))
-    n_unmatched = F.col("n_a") + F.col("n_b") - 2 * n_common
-    n_split = F.coalesce("n_split", F.lit(0).cast("bigint"))
-    n_merged = F.coalesce("n_merged", F.lit(0).cast("bigint"))
-    return pairs.select(
-        "run_a",
-        "run_b",
-        "n_a",
-        "n_b",
-        n_unmatched.alias("n_unmatched"),
-        n_split.alias("n_split"),
-        n_merged.alias("n_merged"),
-        ((n_unmatched == 0) & (n_split == 0) & (n_merged == 0)).alias("equivalent"),
+        .join(counts, ["run_a", "run_b"], "left")
+        .fillna(0, ["n_unmatched", "n_split", "n_merged"])
     )
+    equivalent = (F.col("n_unmatched") == 0) & (F.col("n_split") == 0) & (F.col("n_merged") == 0)
+    return pairs.select("run_a", "run_b", "n_a", "n_b", "n_unmatched", "n_split", "n_merged", equivalent.alias("equivalent"))
 
 
 def verify_labelings(labelings: DataFrame) -> DataFrame:
@@ -106,32 +119,25 @@ def verify_labelings(labelings: DataFrame) -> DataFrame:
 def diff_label_runs(labelings: DataFrame) -> DataFrame:
     """Per pair of runs, the (vertex, component) rows whose copy counts differ, with the surplus.
 
-    Each run's rows are counted once, then every count is sent to the pairs that involve its run
-    (as +n for run_a, -n for run_b) and summed: one shuffle for all pairs.
+    The copies of a row are counted once for all runs. Only rows that the runs do not all hold equally
+    often are then compared pair by pair.
     """
-    counts = labelings.groupBy("run", "vertex", "component").agg(F.count(F.lit(1)).alias("n"))
-    # one row per pair of runs: tiny next to the labelings, and joined on the run name, which
-    # would otherwise send a whole run to one task
-    pairs = F.broadcast(run_pairs(labelings))
-    as_a = counts.join(pairs, counts["run"] == pairs["run_a"]).select(
-        "run_a", "run_b", "vertex", "component", F.col("n").alias("w")
-    )
-    as_b = counts.join(pairs, counts["run"] == pairs["run_b"]).select(
-        "run_a", "run_b", "vertex", "component", (-F.col("n")).alias("w")
+    n_runs = labelings.select("run").distinct().count()
+    counts = labelings.groupBy("vertex", "component", "run").agg(F.count(F.lit(1)).alias("n"))
+    by_row = counts.groupBy("vertex", "component").agg(
+        F.map_from_entries(F.collect_list(F.struct("run", "n"))).alias("copies"), F.min("n").alias("least"), F.max("n").alias("most")
     )
-    keys = ["run_a", "run_b", "vertex", "component"]
-    net = as_a.unionByName(as_b).groupBy(*keys).agg(F.sum("w").alias("net")).filter(F.col("net") != 0)
+    differing = by_row.filter((F.size("copies") < n_runs) | (F.col("least") != F.col("most")))
+    sides = differing.select("vertex", "component", "copies", F.explode("copies").alias("run", "n")).join(_other_runs(labelings), "run")
+    others: Column = F.try_element_at("copies", F.col("other"))
+    # a pair of which both runs hold the row comes up twice; the first run's side stands for it
+    once = sides.withColumn("others", others).filter(F.col("others").isNull() | (F.col("run") < F.col("other")))
+    net = once.withColumn("net", F.col("n") - F.coalesce("others", F.lit(0))).filter("net != 0")
     return net.select(
-        *keys,
-        F.when(F.col("net") > 0, F.lit("a")).otherwise(F.lit("b")).alias("side"),
+        F.least("run", "other").alias("run_a"),
+        F.greatest("run", "other").alias("run_b"),
+        "vertex",
+        "component",
+        F.when((F.col("run") < F.col("other")) == (F.col("net") > 0), F.lit("a")).otherwise(F.lit("b")).alias("side"),
         F.abs("net").alias("copies"),
     )
-
-
-__all__ = [
-    "check_component_roots",
-    "compare_labelings",
-    "diff_label_runs",
-    "run_pairs",
-    "verify_labelings",
-]

@@ -84,6 +84,26 @@ def kv_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.round_trip_check(accepted, replayed, n_rows=bound)
 
 
+def kv_reshard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What must move when the store grows from two nodes to three: key, value, from_shard, to_shard.
+
+    The entries are written apart for each receiving node; the snapshot is untouched.
+    """
+    path = fresh_path(spark, "kv_moves")
+    moves = K.moved_entries(K.apply_log(_ops(spark, data_dir), _snapshot(spark, data_dir)), 2, 3)
+    write_table(moves, path, partition_by=["to_shard"])
+    return spark.read.schema(moves.schema).parquet(path).select(moves.columns)
+
+
+def kv_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every key, from which the store can be restored as of any request."""
+    path = fresh_path(spark, "kv_history")
+    requests = _requests(spark, data_dir)
+    ops = explode_accepted(accepted_requests(requests))
+    write_table(K.version_history(ops, _snapshot(spark, data_dir), n_rows=position_bound(requests)), path)
+    return spark.read.parquet(path)
+
+
 # Expected-result SQL (DuckDB dialect) for the key-value jobs. The as-of lookup is stated with an ASOF
 # join on a combined (request_id, pos) sequence number.
 
@@ -175,3 +195,22 @@ positions AS (
 SELECT t.client, t.put_request_id, t.get_request_id, CAST(t.pos AS INTEGER) AS pos, t.key
 FROM positions t JOIN replayed r ON r.request_id = t.get_request_id AND r.pos = t.pos
 WHERE r.result IS DISTINCT FROM t.written"""
+
+MOVED_ENTRIES_SQL = f"""WITH state AS ({NEXT_STATE_SQL}),
+placed AS (SELECT key, value, ((h % 2) + 2) % 2 AS from_shard, ((h % 3) + 3) % 3 AS to_shard
+           FROM (SELECT *, {_signed_hash('key')} AS h FROM state))
+SELECT key, value, CAST(from_shard AS INTEGER) AS from_shard, CAST(to_shard AS INTEGER) AS to_shard
+FROM placed WHERE from_shard <> to_shard"""
+
+VERSION_HISTORY_SQL = f"""WITH {_ACCEPTED},
+versions AS (
+  SELECT key, 0 AS version, value, NULL::BIGINT AS request_id, NULL::INTEGER AS pos, -1::HUGEINT AS seq FROM kv_snapshot
+  UNION ALL SELECT key, row_number() OVER (PARTITION BY key ORDER BY seq), value, request_id, pos, seq FROM ops WHERE op = 'put'),
+spans AS (
+  SELECT *, lead(request_id) OVER later AS to_request_id, lead(pos) OVER later AS to_pos
+  FROM versions WINDOW later AS (PARTITION BY key ORDER BY seq)),
+reads AS (
+  SELECT o.key, v.version, count(*) AS n
+  FROM (FROM ops WHERE op = 'get') o ASOF JOIN versions v ON o.key = v.key AND o.seq > v.seq GROUP BY ALL)
+SELECT s.key, s.version, s.value, s.request_id AS from_request_id, s.pos AS from_pos, s.to_request_id, s.to_pos, coalesce(r.n, 0) AS n_reads
+FROM spans s LEFT JOIN reads r ON r.key = s.key AND r.version = s.version"""

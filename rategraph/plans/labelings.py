@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rategraph.operators import labelings as L
+from rategraph.session import fresh_path
+from rategraph.sources.labelings import labelings_quarantine, load_labelings, run_lines, write_labelings
 from rategraph.sources.tables import read_table
+from rategraph.sources.text import write_table
 
 
 def _labelings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,20 @@ def diff_label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.diff_label_runs(_labelings(spark, data_dir))
 
 
+def audit_labeling_files(spark: SparkSession, files: str, quarantine: str) -> DataFrame:
+    """The faults between the runs whose files lie below ``files``; unreadable lines go to ``quarantine``."""
+    lines = run_lines(spark, files)
+    write_table(labelings_quarantine(lines), quarantine)
+    return L.labeling_faults(load_labelings(lines))
+
+
+def labeling_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every run's labeling as text files and audit the files: run_a, run_b, fault, id."""
+    root = fresh_path(spark, "labeling_files")
+    write_labelings(_labelings(spark, data_dir), f"{root}/runs")
+    return audit_labeling_files(spark, f"{root}/runs", f"{root}/quarantine")
+
+
 # Expected-result SQL (DuckDB dialect) for the labeling audits.
 
 LABEL_ROOTS_SQL = """
@@ -91,3 +108,15 @@ net AS (
   LEFT JOIN counts cb ON cb.run = k.run_b AND cb.vertex = k.vertex AND cb.component = k.component)
 SELECT run_a, run_b, vertex, component, CASE WHEN d > 0 THEN 'a' ELSE 'b' END AS side, CAST(abs(d) AS BIGINT) AS copies
 FROM net WHERE d <> 0"""
+
+LABELING_FAULTS_SQL = f"""WITH {_PAIR_COMPARISON},
+rootless AS (SELECT run, component FROM d GROUP BY run, component HAVING NOT bool_or(vertex = component))
+SELECT DISTINCT p.run_a, p.run_b, 'only_a' AS fault, vertex AS id FROM pairs p JOIN d ON d.run = p.run_a
+WHERE NOT EXISTS (FROM d o WHERE o.run = p.run_b AND o.vertex = d.vertex)
+UNION ALL
+SELECT DISTINCT p.run_a, p.run_b, 'only_b', vertex FROM pairs p JOIN d ON d.run = p.run_b
+WHERE NOT EXISTS (FROM d o WHERE o.run = p.run_a AND o.vertex = d.vertex)
+UNION ALL SELECT p.run_a, p.run_b, 'root_a', component FROM pairs p JOIN rootless r ON r.run = p.run_a
+UNION ALL SELECT p.run_a, p.run_b, 'root_b', component FROM pairs p JOIN rootless r ON r.run = p.run_b
+UNION ALL SELECT run_a, run_b, 'split', la FROM lp GROUP BY run_a, run_b, la HAVING count(*) > 1
+UNION ALL SELECT run_a, run_b, 'merged', lb FROM lp GROUP BY run_a, run_b, lb HAVING count(*) > 1"""

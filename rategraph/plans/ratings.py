@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rategraph.functions.text import fixed_or_nan
 from rategraph.operators import ratings as R
+from rategraph.operators.recommend import recommend_titles
 from rategraph.operators.similarity import item_cosine, item_pairs
 from rategraph.sources.ratings import load_ratings, matrix_text, ratings_quarantine
 from rategraph.sources.tables import read_table
@@ -92,6 +93,11 @@ def ratings_item_cosine_distinct_titles(spark: SparkSession, data_dir: str) -> D
     return item_cosine(last_lines).select("item_a", "item_b", "similarity")
 
 
+def ratings_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten unrated titles that are most like what each user rated highly: user_id, rank, item, score."""
+    return recommend_titles(R.dedupe_titles(_matrix(spark, data_dir)))
+
+
 def ratings_normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_text(_matrix(spark, data_dir))
 
@@ -199,3 +205,17 @@ SELECT item_a, item_b, similarity FROM pairs"""
 NORMALIZED_TEXT_SQL = f"""WITH {_VALID_MATRIX}
 SELECT line_id, item || array_to_string(list_transform(ratings, lambda x: ',' || coalesce(CAST(x AS VARCHAR), '')), '') AS text
 FROM matrix"""
+
+RECOMMENDED_TITLES_SQL = f"""WITH {_VALID_MATRIX},
+last_lines AS (SELECT max(line_id) AS line_id, item, arg_max(ratings, line_id) AS ratings FROM matrix GROUP BY item),
+{_VECTORS.format(source='last_lines')},
+cells AS (SELECT item, CAST(i AS INTEGER) AS user_id, ratings[i] AS rating
+          FROM (SELECT item, ratings, unnest(generate_series(1, len(ratings))) AS i FROM last_lines)),
+likeness AS (SELECT item_a AS item, item_b AS other, similarity AS s FROM pairs WHERE similarity IS NOT NULL
+            UNION ALL SELECT item_b, item_a, similarity FROM pairs WHERE similarity IS NOT NULL),
+scored AS (
+  SELECT t.user_id, t.item, sum(s * r.rating) / sum(abs(s)) AS score
+  FROM cells r JOIN likeness l ON l.other = r.item JOIN cells t ON t.item = l.item AND t.user_id = r.user_id
+  WHERE r.rating IS NOT NULL AND t.rating IS NULL GROUP BY t.user_id, t.item HAVING sum(abs(s)) >= 1e-9),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item) AS rank FROM scored)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item, score FROM ranked WHERE rank <= 10"""
