@@ -2,11 +2,12 @@
 
     python -m rategraph list
     python -m rategraph run QUERY INPUT_DIR OUTPUT_DIR [--master local[*]] [--format parquet|text]
-    python -m rategraph job JOB INPUT_DIR OUTPUT_DIR [--master local[*]]
+    python -m rategraph job JOB INPUT_DIR OUTPUT_DIR [--text] [--master local[*]]
 
 ``run`` writes one query's result: queries whose result is one ``text`` column (the ``*_lines``
 queries) as plain text lines by default, the others as Parquet. ``job`` runs an end-to-end job
-that writes its results and quarantines into subfolders (see ``rategraph.plans.jobs``). Output
+that writes its results and quarantines into subfolders (see ``rategraph.plans.jobs``);
+with ``--text`` a ratings, token or component job reads a folder of plain text files. Output
 folders must not exist yet.
 """
 
@@ -16,14 +17,14 @@ import argparse
 import inspect
 import sys
 
-from rategraph.plans import graph, kv, labelings, ratings, streams, tokens
+from rategraph.plans import graph, jobs, kv, labelings, ratings, streams, tokens
 from rategraph.plans.jobs import JOBS as END_TO_END
 from rategraph.session import build_session
 from rategraph.sources.text import write_lines, write_table
 
 QUERIES = {
     name: getattr(module, name)
-    for module in (ratings, tokens, graph, labelings, kv, streams)
+    for module in (ratings, tokens, graph, labelings, kv, streams, jobs)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))
@@ -48,14 +49,20 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("input_dir")
     job.add_argument("output_dir")
     job.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
+    job.add_argument("--text", action="store_true", help="read the folder's plain text files instead of its tables")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("queries:\n  " + "\n  ".join(sorted(QUERIES)))
         print("jobs:\n  " + "\n  ".join(sorted(END_TO_END)))
         return 0
+    options = {}
+    if args.command == "job" and args.text:
+        if "text_input" not in inspect.signature(END_TO_END[args.job]).parameters:
+            parser.error(f"{args.job} has no --text")
+        options["text_input"] = True
     spark = build_session(args.master)
     if args.command == "job":
-        END_TO_END[args.job](spark, args.input_dir, args.output_dir)
+        END_TO_END[args.job](spark, args.input_dir, args.output_dir, **options)
         return 0
     result = QUERIES[args.job](spark, args.input_dir)
     fmt = args.format or ("text" if result.columns[-1] == "text" else "parquet")

@@ -92,10 +92,11 @@ def connected_components(
     )
     vertices = graph_vertices(undirected, "a", "b")
     e = undirected.filter(F.col("a") != F.col("b"))
-    n_salts = salts_for(e.count(), rows_per_salt)
+    n_edges = e.count()
+    n_salts = salts_for(n_edges, rows_per_salt)
     # the test comes after each round: one round on an input that is already a star forest
     # changes nothing, and skipping the test on the raw input saves a pass over it
-    while True:
+    while n_edges:
         # two large-star steps then one small-star step: any order of the two steps keeps the
         # components, and the extra large-star step saves about one round in five on the stored
         # graphs. Each step reads its input several times (minimum, join, centres), so the
@@ -113,14 +114,15 @@ def connected_components(
     )
 
 
-def merge_components(
-    labeling: DataFrame,
-    new_edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Fold new edges into a labeling ``(vertex, component)`` without the edges behind it.
+def merge_components(labeling: DataFrame, new_edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Fold new edges ``src, dst`` into a labeling without the edges behind it: ``vertex, component``."""
+    return relabel_components(labeling, new_edges, rows_per_salt).select("vertex", "component")
+
+
+def relabel_components(labeling: DataFrame, new_edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The labeling ``(vertex, component)`` after new edges ``src, dst``: ``vertex, component, previous``.
+
+    ``previous`` is the vertex's label before, NULL for a new vertex.
 
     Each new edge is mapped to the labels of its endpoints (an unseen endpoint stands for
     itself), components are computed on that contracted graph, and the result relabels every old
@@ -128,7 +130,7 @@ def merge_components(
     provided the input labels are.
     """
     lab = labeling.select("vertex", "component")
-    ne = new_edges.select(_checked(src).alias("src"), _checked(dst).alias("dst"))
+    ne = new_edges.select(_checked("src").alias("src"), _checked("dst").alias("dst"))
     n_salts = salts_for(lab.count(), rows_per_salt)
     with_src = lookup_join(
         ne, lab.select(F.col("vertex").alias("src"), F.col("component").alias("cs")), on="src", salt_cols=["dst"], n_salts=n_salts
@@ -148,14 +150,50 @@ def merge_components(
     merged = connected_components(contracted, rows_per_salt=rows_per_salt)
     relabel = merged.select(F.col("vertex").alias("component"), F.col("component").alias("new_component"))
     old = lookup_join(lab, relabel, on="component", salt_cols=["vertex"], n_salts=n_salts).select(
-        "vertex", F.coalesce("new_component", "component").alias("component")
+        "vertex", F.coalesce("new_component", "component").alias("component"), F.col("component").alias("previous")
     )
     # endpoints without a label are the new vertices; no pass over the stored labeling is needed
     unseen = with_both.select(F.when(F.col("cs").isNull(), F.col("src")).alias("vertex")).unionByName(
         with_both.select(F.when(F.col("cd").isNull(), F.col("dst")).alias("vertex"))
     )
     fresh = unseen.filter(F.col("vertex").isNotNull()).distinct().join(merged, "vertex", "inner")
-    return old.unionByName(fresh.select("vertex", "component"))
+    return old.unionByName(fresh.select("vertex", "component", F.lit(None).cast("bigint").alias("previous")))
+
+
+def spanning_links(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The edges that joined two until then separate components, if edges are read in ``(batch, line_id)`` order.
+
+    Takes and returns ``line_id, batch, src, dst``, and adds ``component``, the smallest vertex id of the final
+    component. These edges are the minimum spanning forest under that order, so they are found by Boruvka
+    rounds: the first edge at each component is one of them, and the components that such edges join become
+    one vertex of the next round. Rounds at least halve the number of components that still have edges.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    place = F.struct("batch", "line_id", "src", "dst")
+    live = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), place.alias("at"))
+    links = None
+    while True:
+        # of the edges between the same two components only the first can be a link
+        ends = live.filter("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        live = ends.agg(F.min("at").alias("at")).checkpoint()
+        n_live = live.count()
+        n_salts = salts_for(n_live, rows_per_salt)
+        if links is not None and not n_live:
+            break
+        firsts = live.select(F.explode(F.array("a", "b")).alias("v"), "at", "a", "b").groupBy("v").agg(F.min(F.struct("at", "a", "b")).alias("e"))
+        picked = firsts.select("e.*").distinct().checkpoint()
+        groups = connected_components(picked, "a", "b", rows_per_salt)
+        renamed = [groups.select(F.col("vertex").alias(end), F.col("component").alias(f"new_{end}")) for end in ("a", "b")]
+        found = picked.select("at", F.col("a").alias("component"))
+        found = found if links is None else links.unionByName(found)
+        groups = groups.select(F.col("vertex").alias("component"), F.col("component").alias("final"))
+        links = lookup_join(found, groups, on="component", salt_cols=["at"], n_salts=n_salts)
+        links = links.select("at", F.coalesce("final", "component").alias("component"))
+        # every vertex with an edge has picked one, so both ends are in the groups
+        moved = lookup_join(live, renamed[0], on="a", salt_cols=["b"], n_salts=n_salts, how="inner")
+        moved = lookup_join(moved, renamed[1], on="b", salt_cols=["a"], n_salts=n_salts, how="inner")
+        live = moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"), "at")
+    return links.select("at.line_id", "at.batch", "at.src", "at.dst", "component")
 
 
 def component_lookup(labeling: DataFrame, probes: DataFrame, vertex_col: str = "vertex", strict: bool = False) -> DataFrame:

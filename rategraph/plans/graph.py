@@ -63,6 +63,34 @@ def merge_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{versions}/v1")
 
 
+def component_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that each later batch retires: batch, old_component, new_component, n_vertices.
+
+    Every batch is merged into the labeling stored after the batch before it, and the result is stored as a
+    new version that also keeps each vertex's previous label.
+    """
+    edges = edges_load(spark, data_dir)
+    batches = sorted(row["batch"] for row in edges.select("batch").distinct().collect())  # one number per load
+    versions = fresh_path(spark, "labeling")
+    labels = G.connected_components(edges.filter(F.col("batch") == (batches[0] if batches else 0)))
+    path = f"{versions}/batch={batches[0] if batches else 0}"
+    write_table(labels.withColumn("previous", F.lit(None).cast("bigint")), path)
+    for batch in batches[1:]:
+        merged = G.relabel_components(spark.read.parquet(path), edges.filter(F.col("batch") == batch))
+        path = f"{versions}/batch={batch}"
+        write_table(merged, path)
+    stored = spark.read.schema("vertex bigint, component bigint, previous bigint, batch int").parquet(versions)
+    retired = stored.filter(F.col("previous") != F.col("component"))
+    return retired.groupBy("batch", F.col("previous").alias("old_component"), F.col("component").alias("new_component")).agg(
+        F.count("*").alias("n_vertices")
+    )
+
+
+def component_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that first joined two components, in load order: line_id, batch, src, dst, component."""
+    return G.spanning_links(edges_load(spark, data_dir))
+
+
 def component_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-0 label of every distinct endpoint of batches 1-9 (NULL when unknown)."""
     base_edges, later = base_and_later_edges(spark, data_dir)
