@@ -112,10 +112,12 @@ class Automaton:
 
 def _places(joined: bytes, phrase: bytes) -> list[int]:
     """The word positions at which a phrase stands in blank-joined words with a blank on either side."""
-    places, at = [], joined.find(b" " + phrase + b" ")
+    wanted, places, word, last = b" " + phrase + b" ", [], 0, 0
+    at = joined.find(wanted)
     while at >= 0:
-        places.append(joined.count(b" ", 0, at))
-        at = joined.find(b" " + phrase + b" ", at + 1)
+        word += joined.count(b" ", last, at)
+        places.append(word)
+        last, at = at, joined.find(wanted, at + 1)
     return places
 
 
