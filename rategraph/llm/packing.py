@@ -14,9 +14,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rategraph.llm.bpe import replay_merges
 from rategraph.llm.secrets import make_encoding
 from rategraph.llm.texts import map_texts
 from rategraph.session import ensure_checkpoint_dir
@@ -27,6 +30,20 @@ FIT_STEPS = 400
 # pieces of one length that are ranked together in one task
 RANKED_ROWS = 1000
 
+# tiktoken's pattern matcher runs out of stack within about a million blanks in a row
+LONG_BLANKS = 200_000
+_LONG_BLANKS = regex.compile(r"\p{White_Space}{%d,}" % LONG_BLANKS)
+
+
+def encode_text(text: str, encoding: tiktoken.Encoding, ranks: dict[bytes, int]) -> list[int]:
+    """The text's token ids. Very long runs of blanks are merged apart, cut where the pattern cuts them."""
+    ids, at = [], 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) >= LONG_BLANKS else ():
+        end = run.end() - (run.end() < len(text))  # the last blank belongs to the word that follows
+        ids += encoding.encode_ordinary(text[at : run.start()]) + replay_merges([text[run.start() : end].encode()], ranks)[0]
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
 
 def cut_pieces(n_tokens: int, limit: int) -> list[tuple[int, int]]:
     """The (start, length) of a document's pieces: full ones, but for the first if the length leaves a rest."""
@@ -43,12 +60,13 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], limit: int = SEQUENCE
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary
 
     def prepare():
-        encode = make_encoding(shared.value).encode_ordinary
+        own = shared.value
+        encoding = make_encoding(own)
 
         def compute(ids: list, texts: list[str]) -> dict:
             rows = []
             for doc_id, text in zip(ids, texts, strict=True):
-                tokens = np.array([*encode(text), end_id], "<u4")
+                tokens = np.array([*encode_text(text, encoding, own), end_id], "<u4")
                 for piece, (start, length) in enumerate(cut_pieces(len(tokens), limit)):
                     rows.append((doc_id, piece, start, length, zlib.crc32(tokens[start : start + length].tobytes())))
             return dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), zip(*rows, strict=True), strict=True))
