@@ -32,7 +32,7 @@ RANKED_ROWS = 1000
 
 # tiktoken's pattern matcher runs out of stack within about a million blanks in a row
 LONG_BLANKS = 200_000
-_LONG_BLANKS = regex.compile(r"\p{White_Space}{%d,}" % LONG_BLANKS)
+_LONG_BLANKS = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{%d,}" % LONG_BLANKS)
 
 
 def encode_text(text: str, encoding: tiktoken.Encoding, ranks: dict[bytes, int]) -> list[int]:
