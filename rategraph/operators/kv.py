@@ -5,8 +5,8 @@ Input ``ops``: ``request_id, pos, op, key, value`` (accepted positions, see ``so
 keys read as empty bytes, as the store answers them.
 
 - ``replay``: what every position read (get) or replaced (put): an as-of lookup of the latest
-  earlier put of its key. Computed per (key, chunk) of the log with a carried value from earlier
-  chunks, so a hot key is spread over many tasks (see ``ordering``).
+  earlier put of its key. Computed per (key, chunk) of the log with the last put of earlier
+  chunks carried over, so a hot key is spread over many tasks (see ``ordering``).
 - ``apply_log``: the next state. One partial aggregation: the maximum of (from_log, request_id,
   pos, value) per key, so the latest write wins and a snapshot value survives only if never written.
 - ``multi_get``: lookups against the snapshot, with hot keys spread over salts.
@@ -31,30 +31,33 @@ def _empty() -> F.Column:
     return F.lit(b"").cast("binary")
 
 
-def _put_value() -> F.Column:
-    return F.when(F.col("op") == "put", F.col("value"))
-
-
-def replay(ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None) -> DataFrame:
+def replay(
+    ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """Every position's result: request_id, pos, op, key, result (the value just before it).
 
-    ``n_rows``, an upper bound of the number of positions, saves counting them to size the chunks.
+    The windows find which put a position sees and carry no values; each value joins once, at the end.
+    ``n_rows``, an upper bound of the number of positions, saves counting them to size chunks and salts.
     """
-    chunked, _ = with_order_chunks(
-        ops.select("request_id", "pos", "op", "key", "value"), "request_id", rows_per_chunk, n_rows
-    )
+    log = ops.select("request_id", "pos", "op", "key")
+    n_rows = log.count() if n_rows is None else n_rows
+    chunked, _ = with_order_chunks(log, "request_id", rows_per_chunk, n_rows)
+    put = F.when(F.col("op") == "put", F.struct("request_id", "pos"))
     before = Window.partitionBy("key", "chunk").orderBy("request_id", "pos").rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("prev_local", F.last(_put_value(), ignorenulls=True).over(before))
-    last_put = F.max(F.when(F.col("op") == "put", F.struct("request_id", "pos", "value")))
-    summary = chunked.groupBy("key", "chunk").agg(last_put.alias("last_put"))
+    local = chunked.withColumn("own", F.last(put, ignorenulls=True).over(before))
     earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("carry", F.last(F.col("last_put.value"), ignorenulls=True).over(earlier))
-    base = carried.join(state.select("key", F.col("value").alias("stored")), "key", "left").select(
-        "key", "chunk", F.coalesce("carry", "stored", _empty()).alias("base")
+    carried = chunked.groupBy("key", "chunk").agg(F.max(put).alias("latest")).select(
+        "key", "chunk", F.last("latest", ignorenulls=True).over(earlier).alias("carry")
     )
-    return local.join(base, ["key", "chunk"], "inner").select(
-        "request_id", "pos", "op", "key", F.coalesce("prev_local", "base").alias("result")
+    # no put stands at position -1: it marks the value that the key had before the log
+    at_start = F.struct(F.lit(0).cast("bigint").alias("request_id"), F.lit(-1).alias("pos"))
+    seen = local.join(carried, ["key", "chunk"]).select(
+        "request_id", "pos", "op", "key", F.struct("key", F.coalesce("own", "carry", at_start).alias("at")).alias("version")
     )
+    written = ops.filter(F.col("op") == "put").select(F.struct("key", F.struct("request_id", "pos").alias("at")).alias("version"), "value")
+    stored = state.select(F.struct("key", at_start.alias("at")).alias("version"), "value")
+    found = lookup_join(seen, written.unionByName(stored), "version", ["request_id", "pos"], salts_for(n_rows, rows_per_salt))
+    return found.select("request_id", "pos", "op", "key", F.coalesce("value", _empty()).alias("result"))
 
 
 def multi_put(replayed: DataFrame) -> DataFrame:
@@ -220,13 +223,12 @@ def round_trip_check(
     the same key list. A position fails when the get's replayed result differs from the value the
     put wrote there.
     """
-    reqs = accepted.select("request_id", "client", "op", "keys", "vals")
-    with_next = next_in_order(reqs, ["client"], "request_id", "next_id", rows_per_chunk, n_rows)
-    puts = with_next.filter(F.col("op") == "put").select(
-        "client", F.col("request_id").alias("put_request_id"), F.col("keys").alias("put_keys"), "vals", "next_id"
-    )
-    gets = reqs.filter(F.col("op") == "get").select(F.col("request_id").alias("next_id"), F.col("keys").alias("get_keys"))
-    trips = puts.join(gets, "next_id").filter(F.col("put_keys") == F.col("get_keys"))
+    # keys and values join only the requests that a get follows
+    order = next_in_order(accepted.select("request_id", "client", "op"), ["client"], "request_id", "next_id", rows_per_chunk, n_rows)
+    followed = order.filter(F.col("op") == "put").select("client", F.col("request_id").alias("put_request_id"), "next_id")
+    gets = accepted.filter(F.col("op") == "get").select(F.col("request_id").alias("next_id"), F.col("keys").alias("get_keys"))
+    puts = accepted.filter(F.col("op") == "put").select(F.col("request_id").alias("put_request_id"), F.col("keys").alias("put_keys"), "vals")
+    trips = followed.join(gets, "next_id").join(puts, "put_request_id").filter(F.col("put_keys") == F.col("get_keys"))
     expected = trips.select(
         "client",
         "put_request_id",

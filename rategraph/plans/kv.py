@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rategraph.operators import kv as K
 from rategraph.session import fresh_path
-from rategraph.sources.kv import accepted_requests, explode_accepted, rejected_requests
+from rategraph.sources.kv import accepted_requests, explode_accepted, rejected_requests, valid_requests
 from rategraph.sources.tables import read_table
 from rategraph.sources.text import write_table
 
@@ -20,8 +20,9 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kv_snapshot")
 
 
-def _ops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explode_accepted(accepted_requests(_requests(spark, data_dir)))
+def _next_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    # copies of a request write the same values at the same place, so the latest write per key ignores them
+    return K.apply_log(explode_accepted(valid_requests(_requests(spark, data_dir))), _snapshot(spark, data_dir))
 
 
 def position_bound(requests: DataFrame) -> int:
@@ -32,7 +33,7 @@ def position_bound(requests: DataFrame) -> int:
 
 def kv_explode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions of accepted requests: request_id, pos, op, key, value."""
-    return _ops(spark, data_dir)
+    return explode_accepted(accepted_requests(_requests(spark, data_dir)))
 
 
 def kv_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def kv_multi_put(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = _requests(spark, data_dir)
+    requests = _requests(spark, data_dir).filter("op = 'get'")
     return K.multi_get(explode_accepted(accepted_requests(requests)), _snapshot(spark, data_dir), n_rows=position_bound(requests))
 
 
@@ -64,7 +65,7 @@ def kv_request_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def kv_apply_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next state, written as a new table version beside the shared folder; the snapshot is untouched."""
     path = f"{fresh_path(spark, 'kv_state')}/v1"
-    write_table(K.apply_log(_ops(spark, data_dir), _snapshot(spark, data_dir)), path)
+    write_table(_next_state(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
@@ -90,7 +91,7 @@ def kv_reshard(spark: SparkSession, data_dir: str) -> DataFrame:
     The entries are written apart for each receiving node; the snapshot is untouched.
     """
     path = fresh_path(spark, "kv_moves")
-    moves = K.moved_entries(K.apply_log(_ops(spark, data_dir), _snapshot(spark, data_dir)), 2, 3)
+    moves = K.moved_entries(_next_state(spark, data_dir), 2, 3)
     write_table(moves, path, partition_by=["to_shard"])
     return spark.read.schema(moves.schema).parquet(path).select(moves.columns)
 

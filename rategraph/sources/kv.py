@@ -30,28 +30,28 @@ def rejection_reason(op: Column, keys: Column, vals: Column) -> Column:
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
-    """Deduplicated requests with a ``reason`` column (NULL when accepted)."""
-    return dedupe_requests(requests).withColumn("reason", rejection_reason(F.col("op"), F.col("keys"), F.col("vals")))
+    """Requests, copies included, with a ``reason`` column (NULL when accepted)."""
+    return requests.withColumn("reason", rejection_reason(F.col("op"), F.col("keys"), F.col("vals")))
 
 
-def accepted_requests(requests: DataFrame) -> DataFrame:
-    """Deduplicated accepted requests: request_id, client, op, keys, vals (vals NULL for gets)."""
-    return (
-        classify_requests(requests)
-        .filter(F.col("reason").isNull())
-        .select(
-            "request_id",
-            "client",
-            "op",
-            "keys",
-            F.when(F.col("op") == "put", F.col("vals")).alias("vals"),
-        )
+def valid_requests(requests: DataFrame) -> DataFrame:
+    """Accepted requests with their copies: request_id, client, op, keys, vals (vals NULL for gets)."""
+    return classify_requests(requests).filter(F.col("reason").isNull()).select(
+        "request_id", "client", "op", "keys", F.when(F.col("op") == "put", F.col("vals")).alias("vals")
     )
 
 
+def accepted_requests(requests: DataFrame) -> DataFrame:
+    """Accepted requests, each once: ``valid_requests`` without copies.
+
+    The requests are judged before copies are dropped, so that only the columns in use are shuffled.
+    """
+    return dedupe_requests(valid_requests(requests))
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
-    """Refused requests with their reason: request_id, op, reason."""
-    return classify_requests(requests).filter(F.col("reason").isNotNull()).select("request_id", "op", "reason")
+    """Refused requests with their reason, each once: request_id, op, reason."""
+    return dedupe_requests(classify_requests(requests).filter(F.col("reason").isNotNull()).select("request_id", "op", "reason"))
 
 
 def explode_accepted(accepted: DataFrame) -> DataFrame:

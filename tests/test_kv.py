@@ -84,6 +84,7 @@ def test_chunked_replay_matches_single_chunk(spark):
     whole = K.replay(ops, state)
     chunked = K.replay(ops, state, rows_per_chunk=17)
     assert_same_rows(chunked.toPandas(), whole.toPandas())
+    assert_same_rows(K.replay(ops, state, rows_per_chunk=40, rows_per_salt=50).toPandas(), whole.toPandas())
     trips_whole = K.round_trip_check(accepted, whole)
     trips_chunked = K.round_trip_check(accepted, chunked, rows_per_chunk=13)
     assert_same_rows(trips_chunked.toPandas(), trips_whole.toPandas())
