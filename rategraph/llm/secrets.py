@@ -2,7 +2,8 @@
 
 A BPE vocabulary has long tokens for what people write, so words take few tokens. Random strings fall
 apart into short ones. A run of letters and digits with few characters per token is therefore reported,
-unless it is a digest of a known length or a UUID, which are random but no secrets.
+unless it is a digest of a known length or a UUID, which are random but no secrets. The parts between
+separators are tested as well as the whole run, so that the words of a path do not hide a key in it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
-# what the token test looks at: long runs that mix letters and digits
+# what the token test looks at: long runs with a letter and a digit
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+SEPARATORS = re.compile(r"[+/_=-]+")
+MIN_RANDOM = 16
 # hex digests of 128 to 512 bits (MD5, SHA-1, the SHA-2 family) and UUIDs
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
@@ -31,6 +34,13 @@ KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
 
 
+def looks_random(run: str, encoding: tiktoken.Encoding, max_ratio: float) -> bool:
+    """Whether a run is long, no digest or UUID, and has fewer than ``max_ratio`` characters per token."""
+    if len(run) < MIN_RANDOM or run.isdecimal() or DIGEST.fullmatch(run) or UUID.fullmatch(run):
+        return False
+    return len(run) < max_ratio * len(encoding.encode_ordinary(run))
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding, max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, str, int]]:
     """The spans (start, kind, end) of a text in code points, by start and then in the order of ``KINDS``."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
@@ -38,9 +48,9 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, max_ratio: float = MAX_
     spans += [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
         run = m[0].strip("=-_/+")
-        if len(run) >= 16 and not DIGEST.fullmatch(run) and not UUID.fullmatch(run):
-            if len(run) < max_ratio * len(encoding.encode_ordinary(run)):
-                spans.append((m.start(), 3, m.end()))
+        parts = SEPARATORS.split(run)
+        if any(looks_random(part, encoding, max_ratio) for part in ([run, *parts] if len(parts) > 1 else parts)):
+            spans.append((m.start(), 3, m.end()))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(spans)]
 
 
