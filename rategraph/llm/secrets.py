@@ -22,22 +22,35 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED = 6
-# what the token test looks at: long runs with a letter and a digit
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# what the token test looks at: long runs with a letter
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 SEPARATORS = re.compile(r"[+/_=-]+")
 MIN_RANDOM = 16
 # hex digests of 128 to 512 bits (MD5, SHA-1, the SHA-2 family) and UUIDs
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 MAX_CHARS_PER_TOKEN = 2.0
+# runs without a digit may be rare words or names, so their limit is this share of the other, by whether they mix cases
+MIXED_CASE_SHARE, ONE_CASE_SHARE = 0.9, 0.8
+DIGIT = re.compile(r"[0-9]")
+ONE_CASE = re.compile(r"[A-Za-z]?(?:[a-z+/_=-]*|[A-Z+/_=-]*)")
+# random base64 has a separator in 32 characters; spelled-out or hyphenated words have more than one in so many
+SEPARATOR_GAP = 8
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
 
 
 def looks_random(run: str, encoding: tiktoken.Encoding, max_ratio: float) -> bool:
-    """Whether a run is long, no digest or UUID, and has fewer than ``max_ratio`` characters per token."""
+    """Whether a run is long, no digest or UUID, and has few characters per token.
+
+    The limit is ``max_ratio``, or a share of it if the run has no digit.
+    """
     if len(run) < MIN_RANDOM or run.isdecimal() or DIGEST.fullmatch(run) or UUID.fullmatch(run):
         return False
+    if not DIGIT.search(run):
+        if len(SEPARATORS.findall(run)) * SEPARATOR_GAP > len(run):
+            return False
+        max_ratio *= ONE_CASE_SHARE if ONE_CASE.fullmatch(run) else MIXED_CASE_SHARE
     return len(run) < max_ratio * len(encoding.encode_ordinary(run))
 
 
