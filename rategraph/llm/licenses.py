@@ -33,18 +33,74 @@ permission to use copy modify and or distribute this software for any purpose wi
 provided that the above copyright notice and this permission notice appear in all copies [the software is provided as
 is and {10} disclaims all warranties with regard to this software]
 """
+_BSD_TERMS = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following
+conditions are met [1|a|i] redistributions of source code must retain the above copyright notice [unmodified] this list of
+conditions and the following disclaimer [and] [2|b|ii] redistributions in binary form must reproduce the above copyright notice
+this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution
+"""
+_NO_ENDORSEMENT = "be used to endorse or promote products derived from this software without specific prior written permission"
+_ZLIB_TEXT = """
+this software is provided as is without any express or implied warranty in no event will|shall the author|authors be held liable
+for any damages arising from the use of this software permission is granted to anyone to use this software for any purpose
+including commercial applications and to alter it and redistribute it freely subject to the following restrictions
+"""
+
+
+def _gnu_templates() -> list[tuple[str, str]]:
+    """The notices that the GNU licenses recommend, and their usual short forms."""
+    found = []
+    for label, name, version in (
+        ("gpl-2.0", "general", "2 [0]"), ("gpl-3.0", "general", "3 [0]"), ("lgpl-2.0", "library general", "2 [0]"),
+        ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3.0", "lesser general", "3 [0]"),
+        ("agpl-3.0", "affero general", "3 [0]"),
+    ):
+        license = f"gnu {name} public license|licence"
+        publisher, later = "as published by the free software foundation", "[or at your option any later version]"
+        found += [
+            (label, f"{license} {publisher} [either] version {version} [of the license|licence] {later}"),
+            (label, f"{license} version {version} {publisher} {later}"),
+            (label, f"version {version} of the {license} {publisher} {later}"),
+            (label, f"released|licensed|distributed|available under the [terms of the] {license} [version|v] {version} [or later]"),
+            (label, f"released|licensed|distributed|available under the [terms of the] {license} v{version} [or later]"),
+        ]
+    return found
+
+
+def _creative_commons_templates() -> list[tuple[str, str]]:
+    """All six licenses in their versions, by full name and, after "licensed under", by short name."""
+    words = {"nc": "[non] commercial|noncommercial", "nd": "[no] derivatives|derivs|noderivatives|noderivs", "sa": "[share] alike|sharealike"}
+    found = []
+    for kind in ("", "nc", "nd", "sa", "nc nd", "nc sa"):
+        name = " ".join(["creative commons attribution", *(words[part] for part in kind.split())])
+        for version in ("2 0", "2 5", "3 0", "4 0"):
+            label = "-".join(["cc-by", *kind.split(), version.replace(" ", ".")])
+            found.append((label, f"{name} [license|licence] [version|v] {version} [international|unported|generic] [license|licence]"))
+            found.append((label, f"licensed under [a|the] cc {' '.join(['by', *kind.split()])} {version}"))
+    return found
+
+
 # pairs of a label and a template; a label may have several
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("mit", "released|licensed|distributed under the [terms of the] mit license"),
     ("mit", _MIT_TEXT),
     ("isc", _ISC_TEXT),
-    ("gpl-3.0", "licensed under the [terms of the] gnu general public license version 3 [0] [or later]"),
-    ("gpl-2.0", "licensed under the [terms of the] gnu general public license version 2 [0] [or later]"),
-    ("cc-by-4.0", "licensed under [a] cc by 4 0"),
-    ("cc-by-sa-4.0", "licensed under [a] cc by sa 4 0"),
-    ("cc-by-nc-4.0", "licensed under [a] cc by nc 4 0"),
+    ("bsd-2-clause", f"{_BSD_TERMS} this software is provided by"),
+    ("bsd-3-clause", f"{_BSD_TERMS} [and] [3|c|iii] neither the name|names of {{20}} may {_NO_ENDORSEMENT}"),
+    ("bsd-3-clause", f"{_BSD_TERMS} [and] [3|c|iii] the name|names of {{20}} may not {_NO_ENDORSEMENT}"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v|version 2 0"),
+    ("mpl-1.1", "subject to the mozilla public license version 1 1"),
+    ("epl-2.0", "under the terms of the eclipse public license v|version 2 0"),
+    ("epl-2.0", "under the terms of the eclipse public license 2 0"),
+    ("epl-1.0", "under the terms of the eclipse public license v|version 1 0"),
+    ("bsl-1.0", "distributed under the boost software license version 1 0"),
+    ("zlib", _ZLIB_TEXT),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    *_gnu_templates(),
+    *_creative_commons_templates(),
     ("cc0-1.0", "released|licensed|dedicated under|to cc0 [1 0]"),
+    ("cc0-1.0", "creative commons cc0 1 0 universal"),
 )
 TEMPLATE_SCORE, PHRASE_SCORE = 1.0, 0.5
 
