@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rategraph.llm.bpe import bpe_round_trip, read_ranks
+from rategraph.llm.chunk_encoding import chunked_round_trip, read_tokenizer
 from rategraph.llm.context_mixing import score_texts
 from rategraph.llm.licenses import scan_licenses
 from rategraph.llm.line_dedup import drop_repeated_lines
 from rategraph.llm.nearest import scaled_vectors, top_k_inner_product
 from rategraph.llm.packing import pack_documents
 from rategraph.llm.passage_attention import learn_quality, score_quality
+from rategraph.llm.prefix_trie import ordered_turns, prefix_trie, with_shared_openings
 from rategraph.llm.quality_rules import apply_quality_rules
 from rategraph.llm.secrets import KINDS, scan_secrets
 from rategraph.llm.simhash import simhash_groups
@@ -28,6 +30,9 @@ from rategraph.sources.tables import table_path
 GOOD_SCORE = 0.3
 # one embedding in so many is a query of the search
 QUERY_STEP = 20
+# conversations of so many consecutive ids share the opening of their first, which has fewer turns than the second
+SAME_OPENING = 100
+OPENING_TURNS = 6
 
 
 def vocabulary(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -128,3 +133,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id")) == 1
     found = score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def word_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document by a word BPE vocabulary: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
+    definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = chunked_round_trip(_table(spark, data_dir, "documents"), definition)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def shared_openings_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of all conversations after every hundred of them has been given a shared opening.
+
+    Zero to five first turns of a conversation, by the CRC-32 of its id, are replaced by those of the conversation
+    with the last round id. Returns ``conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens,
+    ends_sha256``, one row per node.
+    """
+    opening = F.crc32(F.col("conv_id").cast("string").cast("binary")) % OPENING_TURNS
+    source = F.col("conv_id") - F.pmod("conv_id", F.lit(SAME_OPENING))
+    turns = ordered_turns(_table(spark, data_dir, "conversations"))
+    return prefix_trie(with_shared_openings(turns, opening, source, OPENING_TURNS - 1))
