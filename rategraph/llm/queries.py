@@ -23,6 +23,7 @@ from rategraph.llm.prefix_trie import ordered_turns, prefix_trie, with_shared_op
 from rategraph.llm.quality_rules import apply_quality_rules
 from rategraph.llm.secrets import KINDS, scan_secrets
 from rategraph.llm.simhash import simhash_groups
+from rategraph.llm.spelling import spelling_variants
 from rategraph.llm.texts import fold
 from rategraph.sources.tables import table_path
 
@@ -135,6 +136,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents with the more frequent word that each is a variant of: ``word, form, root, n, n_near, form_n``."""
+    return spelling_variants(_table(spark, data_dir, "documents"))
+
+
 def word_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document by a word BPE vocabulary: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
