@@ -1,32 +1,36 @@
-"""The key-value store on a streaming request log.
-
-State stream (``run_state_stream``): every micro-batch is deduplicated, checked and exploded
-like the batch log, its winning put per key is appended as a delta, and rejected requests are
-written apart. The current state is the snapshot (or the newest compacted base) folded with the
-later deltas by version ``(request_id, pos)``, so a late put never overrides a newer one and a redelivered request (or a
-micro-batch replayed after a restart) applies once. Each write goes to a new folder under
-``batch_id=N``, so nothing is ever overwritten and a replay only adds identical rows, which the
-fold ignores. Progress is checkpointed by Structured Streaming under the state folder.
-
-Reply stream (``run_reply_stream``): keeps the same state and also answers every position of a micro-batch
-by replaying it over the state before it.
+"""The key-value store on a streaming request log, with its contents in Structured Streaming's own keyed state.
+
+Three queries read the log. Each keeps its progress under its own folder and goes on there after a stop.
+
+- ``run_state_stream`` keeps the latest put of each key, by ``(request_id, pos)``. It is an aggregation, so a hot
+  key's puts are reduced inside each task, a late put never overrides a newer one, and a redelivered request changes
+  nothing. ``current_state`` reads the state and fills in the snapshot for keys without a put.
+- ``run_rejection_stream`` writes the requests that the store refuses, each once.
+- ``run_reply_stream`` answers every position of every accepted request once, however late it arrives. The ids of
+  answered requests and each key's latest put are state. A micro-batch's requests for a key are answered by one task,
+  so the number of files in a micro-batch bounds what a hot key brings.
 """
 
 from __future__ import annotations
 
-import uuid
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from rategraph.operators.kv import replay
-from rategraph.operators.skew import lookup_join, salts_for
-from rategraph.session import ensure_checkpoint_dir
-from rategraph.sources.kv import explode_accepted, rejection_reason
+from rategraph.sources.kv import classify_requests, explode_accepted, valid_requests
 from rategraph.sources.tables import KV_REQUESTS
-from rategraph.streaming.versions import committed_runs, read_runs
+from rategraph.streaming.state import read_state, state_on_disk
+
+# the reply function runs in Python workers; ship its code with the task so executors need not have this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DELTA_SCHEMA = "key STRING, v STRUCT<from_log: INT, request_id: BIGINT, pos: INT, value: BINARY>"
+VERSION = "request_id BIGINT, pos INT, value BINARY"
+REPLY_SCHEMA = "request_id BIGINT, pos INT, op STRING, key STRING, result BINARY"
+REJECTION_SCHEMA = "request_id BIGINT, op STRING, reason STRING"
 
 
 def request_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
@@ -39,142 +43,86 @@ def request_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet"
     )
 
 
-def _classified(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(["request_id"]).withColumn("reason", rejection_reason(F.col("op"), F.col("keys"), F.col("vals")))
-
+def start(rows: DataFrame, state_dir: str, sink: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    """Start a query with its checkpoint under ``state_dir``; a Parquet sink writes to ``state_dir/rows``."""
+    writer = rows.writeStream.format(sink).outputMode(mode).option("checkpointLocation", f"{state_dir}/checkpoint")
+    if sink == "parquet":
+        writer = writer.option("path", f"{state_dir}/rows")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    with state_on_disk(rows.sparkSession):
+        return writer.start()
 
-def _accepted(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNull()).select(
-        "request_id", "client", "op", "keys", F.when(F.col("op") == "put", F.col("vals")).alias("vals")
-    )
 
+def written_rows(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
+    """What a query with a Parquet sink has written so far; unfinished micro-batches do not show."""
+    empty = spark.createDataFrame([], schema)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/rows/_spark_metadata")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return empty
+    return spark.read.schema(empty.schema).parquet(f"{state_dir}/rows")
 
-def _batch_writes(classified: DataFrame) -> DataFrame:
-    """The latest put of each key within one micro-batch, with its version."""
-    puts = explode_accepted(_accepted(classified)).filter(F.col("op") == "put")
-    return puts.groupBy("key").agg(F.max(F.struct(F.lit(1).alias("from_log"), "request_id", "pos", "value")).alias("v"))
 
+def run_state_stream(requests: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the latest put of each key."""
+    puts = explode_accepted(valid_requests(requests)).filter(F.col("op") == "put")
+    latest = puts.groupBy("key").agg(F.max(F.struct("request_id", "pos", "value")).alias("latest"))
+    return start(latest, state_dir, "noop", available_now, "update")
 
-def _versioned_snapshot(snapshot: DataFrame) -> DataFrame:
-    return snapshot.select(
-        "key",
-        F.struct(
-            F.lit(0).alias("from_log"),
-            F.lit(None).cast("bigint").alias("request_id"),
-            F.lit(None).cast("int").alias("pos"),
-            "value",
-        ).alias("v"),
-    )
 
+def current_state(spark: SparkSession, snapshot: DataFrame, state_dir: str) -> DataFrame:
+    """The store's contents after the last finished micro-batch: ``key, value``."""
+    written = read_state(spark, f"{state_dir}/checkpoint", f"key STRING, value STRUCT<{VERSION}>")
+    stored = snapshot.select("key", F.col("value").alias("stored"))
+    latest = F.when(F.col("value").isNotNull(), F.col("value.value")).otherwise(F.col("stored"))
+    return written.join(stored, "key", "full").select("key", latest.alias("value"))
 
-def _folded_versions(spark: SparkSession, snapshot: DataFrame, state_dir: str, upto: int | None) -> DataFrame:
-    """key, v (latest version) over the newest compacted base, or the snapshot, and the later deltas."""
-    bases = {n: path for n, path in committed_runs(spark, f"{state_dir}/base").items() if upto is None or n <= upto}
-    newest = max(bases, default=-1)
-    rows = spark.read.schema(DELTA_SCHEMA).parquet(bases[newest]) if bases else _versioned_snapshot(snapshot)
-    deltas = read_runs(spark, f"{state_dir}/deltas", DELTA_SCHEMA, after=newest, upto=upto)
-    return rows.unionByName(deltas).groupBy("key").agg(F.max("v").alias("v"))
 
+def run_rejection_stream(requests: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start writing refused requests."""
+    refused = classify_requests(requests).filter(F.col("reason").isNotNull()).select("request_id", "op", "reason")
+    return start(refused.dropDuplicates(["request_id"]), state_dir, "parquet", available_now)
 
-def current_state(spark: SparkSession, snapshot: DataFrame, state_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The store's state: the newest compacted base (or the snapshot) folded with later deltas."""
-    upto = None if before_batch is None else before_batch - 1
-    return _folded_versions(spark, snapshot, state_dir, upto).select("key", F.col("v.value").alias("value"))
 
+def rejected_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The refused requests so far, one row each: ``request_id, op, reason``."""
+    return written_rows(spark, state_dir, REJECTION_SCHEMA)
 
-def compact_state(spark: SparkSession, snapshot: DataFrame, state_dir: str, through_batch: int) -> None:
-    """Write a new base version folding every delta up to ``through_batch``; versions are kept, so
-    a late put arriving afterwards is still compared with the version it would replace."""
-    folded = _folded_versions(spark, snapshot, state_dir, through_batch)
-    folded.write.parquet(f"{state_dir}/base/batch_id={through_batch}/run={uuid.uuid4().hex[:12]}")
 
+class Replies(StatefulProcessor):
+    """Answers one key's requests in log order; the key's latest put is its state.
 
-def rejected_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Requests refused by the stream so far, one row per request: request_id, op, reason."""
-    return read_runs(spark, f"{state_dir}/rejected", "request_id BIGINT, op STRING, reason STRING").dropDuplicates(["request_id"])
-
-
-def _state_writer(state_dir: str, snapshot: DataFrame | None, compact_every: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = _classified(batch).persist()
-        attempt = uuid.uuid4().hex[:12]
-        classified.filter(F.col("reason").isNotNull()).select("request_id", "op", "reason").write.parquet(
-            f"{state_dir}/rejected/batch_id={batch_id}/run={attempt}"
-        )
-        _batch_writes(classified).write.parquet(f"{state_dir}/deltas/batch_id={batch_id}/run={attempt}")
-        classified.unpersist()
-        if snapshot is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
-            compact_state(batch.sparkSession, snapshot, state_dir, batch_id)
-
-    return write
-
-
-def run_state_stream(
-    requests: DataFrame,
-    state_dir: str,
-    available_now: bool = True,
-    snapshot: DataFrame | None = None,
-    compact_every: int = 0,
-):
-    """Start the state stream; returns the StreamingQuery (checkpoint under ``state_dir``).
-
-    With a ``snapshot`` and ``compact_every`` = K > 0, every K-th micro-batch also writes a new
-    compacted base, so reading the state costs the number of keys plus the deltas since then.
+    A put that arrives after a newer put of its key is answered but changes nothing.
     """
-    writer = requests.writeStream.foreachBatch(_state_writer(state_dir, snapshot, compact_every)).option(
-        "checkpointLocation", f"{state_dir}/_checkpoint"
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", VERSION)
 
-REPLY_SCHEMA = "request_id BIGINT, pos INT, op STRING, key STRING, result BINARY"
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        latest = before = self.latest.get() if self.latest.exists() else None
+        for row in sorted(rows, key=lambda row: (row["request_id"], row["pos"])):
+            result = latest[2] if latest else b""
+            yield Row(request_id=row["request_id"], pos=row["pos"], op=row["op"], key=key[0], result=bytes(result))
+            if row["op"] == "put" and (latest is None or tuple(latest[:2]) < (row["request_id"], row["pos"])):
+                latest = (row["request_id"], row["pos"], bytes(row["value"]))
+        if latest is not before:
+            self.latest.update(latest)
 
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
+        self.latest.update((-1, -1, bytes(initialState["value"])))  # older than every request
 
-def _answers(spark: SparkSession, requests: DataFrame, snapshot: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    """What each position reads or replaces, given the state that earlier micro-batches left.
+    def close(self) -> None:
+        pass
 
-    A put that arrives after a newer put of its key is answered but changes nothing.
-    """
-    before = _folded_versions(spark, snapshot, state_dir, batch_id - 1).checkpoint()
-    newest = before.select("key", F.col("v.request_id").alias("last_id"), F.col("v.pos").alias("last_pos"))
-    ops = explode_accepted(_accepted(requests))
-    known = lookup_join(ops, newest, on="key", salt_cols=["request_id", "pos"], n_salts=salts_for(ops.count()))
-    late = (F.col("op") == "put") & (F.struct("request_id", "pos") < F.struct("last_id", "last_pos")) & F.col("last_id").isNotNull()
-    marked = known.withColumn("op", F.when(late, F.lit("late put")).otherwise(F.col("op")))
-    found = replay(marked, before.select("key", F.col("v.value").alias("value")))
-    return found.withColumn("op", F.when(F.col("op") == "late put", F.lit("put")).otherwise(F.col("op")))
-
-
-def run_reply_stream(requests: DataFrame, snapshot: DataFrame, state_dir: str, available_now: bool = True, compact_every: int = 0):
-    """Start the reply stream; returns the StreamingQuery. ``replies_log`` reads what it has answered.
-
-    Every request is answered once, however late it arrives: redelivered copies are found among the ids of
-    all earlier micro-batches. The work is the batch replay over the new requests, so a hot key is spread
-    over tasks.
-    """
-    keep_state = _state_writer(state_dir, snapshot, compact_every)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = read_runs(spark, f"{state_dir}/seen", "request_id BIGINT", upto=batch_id - 1)
-        new = batch.join(seen, "request_id", "left_anti").persist()
-        classified = _classified(new)
-        run = uuid.uuid4().hex[:12]
-        answers = _answers(spark, classified, snapshot, state_dir, batch_id)
-        answers.write.parquet(f"{state_dir}/replies/batch_id={batch_id}/run={run}")
-        classified.select("request_id").write.parquet(f"{state_dir}/seen/batch_id={batch_id}/run={run}")
-        keep_state(new, batch_id)
-        new.unpersist()
-
-    ensure_checkpoint_dir(requests.sparkSession)
-    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", f"{state_dir}/_checkpoint")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+def run_reply_stream(requests: DataFrame, snapshot: DataFrame, state_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start answering requests; ``replies_log`` reads the answers. The snapshot is read by the first micro-batch only."""
+    ops = explode_accepted(valid_requests(requests).dropDuplicates(["request_id"]))
+    stored = snapshot.select("key", "value").groupBy("key")
+    replies = ops.groupBy("key").transformWithState(Replies(), REPLY_SCHEMA, "append", "none", stored)
+    return start(replies, state_dir, "parquet", available_now)
 
 
 def replies_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All answers so far: request_id, pos, op, key, result."""
-    return read_runs(spark, f"{state_dir}/replies", REPLY_SCHEMA)
+    """All answers so far: ``request_id, pos, op, key, result``."""
+    return written_rows(spark, state_dir, REPLY_SCHEMA)

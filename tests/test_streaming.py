@@ -8,9 +8,11 @@ from support import assert_same_rows, data_root, duckdb_frame
 
 from rategraph.operators.graph import connected_components
 from rategraph.plans import kv as kv_jobs
+from rategraph.plans.streams import CLIENT_SESSIONS_SQL
 from rategraph.sources.edges import load_edges
 from rategraph.streaming import components_stream as C
 from rategraph.streaming import kv_stream as S
+from rategraph.streaming.client_sessions import add_requests, current_sessions, run_session_stream
 
 
 def _split_into_files(df, order_col, n_parts, target):
@@ -48,13 +50,41 @@ def test_kv_state_stream_survives_restart(spark, scratch):
     os.makedirs(source)
     state_dir = os.path.join(scratch, "state")
     _feed(parts, source, 2)
-    S.run_state_stream(S.request_stream(spark, source), state_dir, snapshot=snapshot, compact_every=3).awaitTermination()
-    _feed(parts, source, 4)
-    S.run_state_stream(S.request_stream(spark, source), state_dir, snapshot=snapshot, compact_every=3).awaitTermination()
-    assert os.path.isdir(os.path.join(state_dir, "base", "batch_id=2"))
+    rejected_dir = os.path.join(scratch, "rejected")
+    for upto in (2, 4):
+        _feed(parts, source, upto)
+        S.run_state_stream(S.request_stream(spark, source), state_dir).awaitTermination()
+        S.run_rejection_stream(S.request_stream(spark, source), rejected_dir).awaitTermination()
     got = S.current_state(spark, snapshot, state_dir)
     assert_same_rows(got.toPandas(), duckdb_frame(data_dir, kv_jobs.NEXT_STATE_SQL))
-    assert S.rejected_log(spark, state_dir).count() == duckdb_frame(data_dir, kv_jobs.REJECTED_REQUESTS_SQL).shape[0]
+    assert_same_rows(S.rejected_log(spark, rejected_dir).toPandas(), duckdb_frame(data_dir, kv_jobs.REJECTED_REQUESTS_SQL))
+
+
+def test_sessions_survive_restart_and_any_order_of_arrival(spark, scratch):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    requests = spark.read.parquet(os.path.join(data_dir, "kv_requests.parquet"))
+    parts = _split_into_files(requests, "request_id", 4, os.path.join(scratch, "parts"))
+    parts = [parts[i] for i in (2, 0, 3, 1)]
+    source, state_dir = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    for upto in (1, 4):
+        _feed(parts, source, upto)
+        run_session_stream(S.request_stream(spark, source), state_dir).awaitTermination()
+    assert_same_rows(current_sessions(spark, state_dir).toPandas(), duckdb_frame(data_dir, CLIENT_SESSIONS_SQL))
+
+
+def test_requests_extend_and_join_sessions():
+    sessions = add_requests([], [(0, 1), (10, 2), (21, 3), (40, 4)], pause=10)
+    assert sessions == [(0, 1, 10, 2, 2), (21, 3, 21, 3, 1), (40, 4, 40, 4, 1)]
+    assert add_requests(sessions, [(30, 9)], pause=10) == [(0, 1, 10, 2, 2), (21, 3, 40, 4, 3)]
+    assert add_requests(sessions, [(30, 9), (11, 8), (0, 0)], pause=10) == [(0, 0, 40, 4, 7)]
+
+
+def test_streams_without_input_have_empty_state(spark, scratch):
+    snapshot = spark.createDataFrame([("x", b"stored")], "key string, value binary")
+    assert [tuple(row) for row in S.current_state(spark, snapshot, scratch).collect()] == [("x", b"stored")]
+    assert S.replies_log(spark, scratch).collect() == S.rejected_log(spark, scratch).collect() == []
+    assert current_sessions(spark, scratch).collect() == []
 
 
 def test_kv_reply_stream_in_log_order_equals_replay(spark, scratch):
@@ -118,11 +148,12 @@ def test_late_requests_are_answered_and_old_puts_do_not_win(spark, scratch):
         table = spark.createDataFrame([(*row[:5], None) for row in rows], schema)
         table.coalesce(1).write.mode("append").parquet(source)
         S.run_reply_stream(S.request_stream(spark, source), snapshot, state).awaitTermination()
+        S.run_state_stream(S.request_stream(spark, source), f"{scratch}/latest").awaitTermination()
     got = {(r["request_id"], r["pos"]): bytes(r["result"]) for r in S.replies_log(spark, state).collect()}
     assert len(got) == S.replies_log(spark, state).count() == 5
     assert got[(10, min(p for i, p in got if i == 10))] == b""
     assert [value for key, value in sorted(got.items())] == [b"new", b"", b"new", b"new", b"stored"]
-    assert {r["key"]: bytes(r["value"]) for r in S.current_state(spark, snapshot, state).collect()} == {"k": b"new", "x": b"stored"}
+    assert {r["key"]: bytes(r["value"]) for r in S.current_state(spark, snapshot, f"{scratch}/latest").collect()} == {"k": b"new", "x": b"stored"}
 
 
 def test_half_written_runs_do_not_count(spark, scratch):
