@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rategraph.operators import density as D
 from rategraph.operators import graph as G
 from rategraph.session import fresh_path
 from rategraph.sources.edges import edges_quarantine, load_edges
@@ -91,6 +92,16 @@ def component_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.spanning_links(edges_load(spark, data_dir))
 
 
+def graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct neighbours and triangles at every vertex: vertex, n_neighbors, n_triangles."""
+    return D.triangle_counts(edges_load(spark, data_dir))
+
+
+def graph_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep in a dense core every vertex lies: vertex, core."""
+    return D.core_numbers(edges_load(spark, data_dir))
+
+
 def component_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-0 label of every distinct endpoint of batches 1-9 (NULL when unknown)."""
     base_edges, later = base_and_later_edges(spark, data_dir)
@@ -126,3 +137,12 @@ SELECT DISTINCT unnest([src, dst]) AS vertex FROM valid"""
 NEIGHBOUR_LISTS_SQL = f"""WITH {_PARSED_EDGES},
 both_ways AS (SELECT src AS vertex, dst AS nbr FROM valid UNION ALL SELECT dst, src FROM valid)
 SELECT vertex, list(nbr ORDER BY nbr) AS neighbors FROM both_ways GROUP BY vertex"""
+
+TRIANGLES_SQL = f"""WITH {_PARSED_EDGES},
+arcs AS (SELECT src AS a, dst AS b FROM valid WHERE src <> dst UNION SELECT dst, src FROM valid WHERE src <> dst),
+degrees AS (SELECT a AS vertex, count(*) AS n_neighbors FROM arcs GROUP BY a),
+corners AS (
+  SELECT x.a, x.b, y.b AS c FROM arcs x JOIN arcs y ON y.a = x.b AND x.a < x.b AND x.b < y.b SEMI JOIN arcs z ON z.a = x.a AND z.b = y.b),
+triangles AS (SELECT vertex, count(*) AS n_triangles FROM (SELECT unnest([a, b, c]) AS vertex FROM corners) GROUP BY vertex)
+SELECT v.vertex, coalesce(n_neighbors, 0) AS n_neighbors, coalesce(n_triangles, 0) AS n_triangles
+FROM (SELECT DISTINCT unnest([src, dst]) AS vertex FROM valid) v LEFT JOIN degrees USING (vertex) LEFT JOIN triangles USING (vertex)"""
