@@ -1,8 +1,9 @@
 """Audits of component labelings ``(run, vertex, component)`` written by several solver runs.
 
 Each run is one labeling; exact repeated rows count once. Comparisons are made per unordered pair of runs
-and rest on one list of faults. Whatever all runs agree on is dropped before rows are spread over pairs of
-runs, so the rows that move grow with the disagreement and not with the number of pairs.
+and rest on one list of faults. Vertices to which every run gives the same label as to another vertex count once
+before labels are spread over pairs of runs, so what is spread grows with the number of components and of
+disagreements, not with the number of vertices.
 """
 
 from __future__ import annotations
@@ -51,15 +52,17 @@ def partition_faults(labelings: DataFrame) -> DataFrame:
     meets two or more labels of run_b on the vertices of both, ``merged`` a label of run_b that meets two or
     more of run_a.
     """
-    rows = _distinct_rows(labelings)
-    n_runs = rows.select("run").distinct().count()
-    lacking = rows.groupBy("vertex").agg(F.collect_set("run").alias("runs")).filter(F.size("runs") < n_runs)
+    n_runs = labelings.select("run").distinct().count()
+    seen = labelings.groupBy("vertex").agg(F.sort_array(F.collect_set(F.struct("run", "component"))).alias("labels"))
+    runs = F.array_distinct("labels.run")
+    lacking = seen.select("vertex", runs.alias("runs")).filter(F.size("runs") < n_runs)
     lacking = lacking.select("vertex", "runs", F.explode("runs").alias("run")).join(_other_runs(labelings), "run")
     unmatched = _faults(lacking.filter(~F.array_contains("runs", F.col("other"))), "vertex", "only_a", "only_b")
-    # a label meets several labels if the smallest and the largest of them differ
-    spans = rows.groupBy("vertex", F.col("run").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    met = rows.join(spans, "vertex").filter(F.col("run") != F.col("other"))
-    met = met.groupBy("run", "other", "component").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    # of the vertices with the same labels in every run one is enough, and a label meets several if the smallest
+    # and the largest of them differ
+    labels = seen.select("labels").distinct().select("labels", F.explode("labels").alias("own"))
+    met = labels.select("own.run", "own.component", F.explode("labels").alias("met")).filter("run != met.run")
+    met = met.groupBy("run", F.col("met.run").alias("other"), "component").agg(F.min("met.component").alias("low"), F.max("met.component").alias("high"))
     return unmatched.unionByName(_faults(met.filter("low != high"), "component", "split", "merged"))
 
 
