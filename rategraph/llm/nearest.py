@@ -16,11 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rategraph.llm.texts import hash_sample
 from rategraph.session import ensure_checkpoint_dir
 
 TOP_K = 20
 SCALE = 64
 MAX_PIVOTS = 1024
+# bytes of queries in a group, and of candidates in a block, and the least rows of either worth a task of its own
+GROUP_BYTES = 16 * 1024 * 1024
 GROUP_QUERIES = 2048
 BLOCK_ROWS = 8192
 # sums of products below this are exact in double precision
@@ -70,6 +73,14 @@ def query_bounds(pivots: np.ndarray, reach: np.ndarray, nearest: list[np.ndarray
     return bounds
 
 
+def part_rows(n: int, least: int, width: int, tasks: int) -> int:
+    """How many of ``n`` rows go together: as many as memory allows, but few enough to keep all tasks busy.
+
+    Each further part is sent another copy of the rows on the other side.
+    """
+    return max(least, min(math.ceil(n / tasks), GROUP_BYTES // (8 * max(1, width))))
+
+
 def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = TOP_K) -> DataFrame:
     """The ``k`` largest inner products of each query: ``query_id, rank, vec_id, score``.
 
@@ -85,7 +96,7 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = TOP_K) ->
     if not n_queries:
         return known.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     n_pivots = min(MAX_PIVOTS, math.isqrt(n) // 2 + 1)
-    chosen = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).toPandas()
+    chosen = hash_sample(known, "vec_id", n_pivots).toPandas()
     pivots = lifted(matrix(chosen["v"], width), longest, np.zeros(len(chosen), bool))
 
     @F.pandas_udf("array<struct<cell: int, distance: double>>")
@@ -115,14 +126,16 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = TOP_K) ->
     bound = query_bounds(pivots, reach, nearest, k + 1)
     between = distances(pivots, pivots)
     # neighbouring cells of queries share a group; a cell with very many queries is dealt over several
-    n_groups = math.ceil(n_queries / GROUP_QUERIES)
+    tasks = known.sparkSession.sparkContext.defaultParallelism
+    group_queries, block_rows = part_rows(n_queries, GROUP_QUERIES, width, tasks), part_rows(n, BLOCK_ROWS, width, tasks)
+    n_groups = math.ceil(n_queries / group_queries)
     per_cell = np.zeros(n_pivots)
     per_cell[far["cell"]] = far["n"]
     along = np.argsort(between[0], kind="stable")
     end = per_cell[along].cumsum()
     first_group, last_group = np.zeros(n_pivots, int), np.zeros(n_pivots, int)
-    first_group[along] = np.minimum((end - per_cell[along]) // GROUP_QUERIES, n_groups - 1)
-    last_group[along] = np.minimum(np.maximum(end - 1, 0) // GROUP_QUERIES, n_groups - 1)
+    first_group[along] = np.minimum((end - per_cell[along]) // group_queries, n_groups - 1)
+    last_group[along] = np.minimum(np.maximum(end - 1, 0) // group_queries, n_groups - 1)
     used = np.flatnonzero(np.isfinite(reach))
     slack = 1e-6 * (1 + math.sqrt(longest))
 
@@ -136,7 +149,7 @@ def top_k_inner_product(vectors: DataFrame, is_query: Column, k: int = TOP_K) ->
     firsts, lasts = F.array(*map(F.lit, first_group.tolist())), F.array(*map(F.lit, last_group.tolist()))
     spread = lasts[F.col("cell")] - firsts[F.col("cell")] + 1
     group = firsts[F.col("cell")] + F.pmod(F.xxhash64("vec_id"), spread).cast("int")
-    blocks = math.ceil(n / BLOCK_ROWS)
+    blocks = math.ceil(n / block_rows)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     sent = candidates.select(F.explode(needed_by("cell", "distance")).alias("group"), block.alias("block"), "vec_id", "v", F.lit(False).alias("asks"))
     asked = queries.select(group.alias("group"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "v", F.lit(True).alias("asks"))

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rategraph.llm.texts import map_texts
+from rategraph.llm.texts import hash_sample, map_texts
 
 PASSAGE_WORDS = 128
 BYTE_PAIR_BINS = 256
@@ -110,7 +110,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, may_learn: Column, sample_
     if no such document has a label.
     """
     usable = labels.filter(may_learn & F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long"), "quality")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    chosen = hash_sample(usable, "doc_id", sample_docs)
     marks = dict(chosen.collect())
     sample = docs.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
 

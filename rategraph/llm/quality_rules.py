@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rategraph.llm.texts import map_texts
+from rategraph.llm.texts import hash_sample, map_texts
 from rategraph.session import ensure_checkpoint_dir
 
 MIN_WORDS = 50
@@ -172,7 +172,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = T
     counted = document_statistics(docs).withColumn("base_failed", failed).checkpoint()  # texts are read once
     marks = labels.filter("quality in (0, 1)").groupBy(F.col("doc_id").cast("long")).agg(F.min("quality").alias("quality"))
     labelled = counted.filter("not base_failed").join(marks, "doc_id")
-    sample = labelled.filter("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas()
+    sample = hash_sample(labelled.filter("quality = 1"), "doc_id", sample_rows).toPandas()
     if sample.empty:
         return counted.select("*", F.lit(0.0).alias("anomaly"), (~F.col("base_failed")).alias("kept"))
     forest = grow_forest(features(sample))

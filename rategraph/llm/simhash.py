@@ -28,9 +28,10 @@ from rategraph.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-TILE_ROWS = 8192
+# a tile is sent to each of its partners, so fewer and larger tiles mean fewer copies; one takes 1.6 MB
+TILE_ROWS = 100_000
 # rows of a tile that are compared with the other tile at a time
-STRIP_ROWS = 128
+STRIP_ROWS = 16
 # tasks over which the rows of one fingerprint are spread, as it may hold a third of all rows
 GROUP_SALTS = 32
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -55,6 +56,18 @@ def fold(doc_id: Column, n_folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % n_folds
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those whose ``key`` has the smallest hashes.
+
+    Rows beyond a hash that about ``size`` rows stay below are dropped first, so that what partitions send to be
+    sorted does not grow with their number.
+    """
+    share = (size + 6 * math.sqrt(size)) / max(1, rows.count())
+    hashed = F.xxhash64(key)
+    few = rows.filter(hashed < int(share * 2**64) - 2**63) if share < 1 else rows
+    return few.orderBy(hashed, key).limit(size)
+
+
 def rewrite_texts(docs: DataFrame, prepare: Callable[[], Callable[[list[str]], list[str]]], text_col: str = "text") -> DataFrame:
     """``docs`` with each text replaced by what the function from ``prepare`` makes of it; a null text stays null."""
     at = docs.columns.index(text_col)
