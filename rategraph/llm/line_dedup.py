@@ -1,18 +1,18 @@
 """Removal of repeated passages, found by winnowing over line hashes.
 
-A window is the shortest run of lines from a given line on that has 50 words or more. Each window selects
-its smallest line hash as a fingerprint. Windows that agree in all their lines agree in it, so two texts that
-share a run of 50 words share a fingerprint of it. Fingerprints are joined with their first occurrence, the
-match is extended over the lines that follow, and the later run is deleted. A match needs no extension
-backwards: every line starts a window, so a shared run is matched from its first line on.
-
-Each step is a DataFrame operation. Lines are known by position and hash; texts are read once to hash their
-lines and once to drop lines.
+A window is the shortest run of lines from a given line on that has 50 words or more. Each window selects the line
+with its smallest hash. Two texts that share a run of 50 words share a window of it, so both select the same line in
+it. At least half of the run lies on one side of that line, so the 25 words from it on, or those up to it, are the
+same in both texts. Only these two fingerprints of each selected line are joined, with the place where they first
+occur. The match is extended line by line both ways, and the later run is deleted if it has 50 words.
+
+Lines without words take no part; those inside a deleted run go with it. Each step is a DataFrame operation. Texts
+are read once to hash their lines and once to drop lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rategraph.operators.skew import lookup_join
@@ -21,38 +21,52 @@ from rategraph.session import ensure_checkpoint_dir
 MIN_RUN_WORDS = 50
 # tasks over which the occurrences of one fingerprint are spread, as a third of all texts may share it
 FINGERPRINT_SALTS = 32
-# room for line positions below the word count in a window's order key
-_POSITIONS = 1 << 24
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, body, line, hash, words`` for each line of each text; ``body`` is the text's hash."""
+    """``doc_id, body, line, hash, words`` for each line with a word of each text; ``body`` is the text's hash."""
     whole = docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
     return whole.select(
         "doc_id", "body", "line", F.xxhash64("value").alias("hash"), F.regexp_count("value", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
-    )
+    ).filter("words > 0")
 
 
-def window_fingerprints(lines: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """The windows of each text: ``doc_id, body, line``, the window's ``fingerprint`` and ``size``, and ``next``.
+def selected_lines(lines: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """The lines that windows select: ``doc_id, body, line, prints, ahead, behind``.
 
-    ``fingerprint`` pairs the window's smallest line hash with the hash of all its lines, so that a line
-    which is common by itself does not lead to a text that shares nothing else. ``size`` counts the window's
-    lines, and ``next`` holds the hashes of the lines that begin within ``min_words`` words after it.
+    ``prints`` holds the line's fingerprints. ``ahead`` and ``behind`` list the line itself and those that begin within
+    ``min_words`` words after it, or end within so many before it: each with its ``hash``, its ``line``, and the
+    text's words before (``first``) and up to its end (``last``).
     """
     text = Window.partitionBy("doc_id", "body")
-    before = F.sum("words").over(text.orderBy("line")) - F.col("words")
     # repeated rows of a document are one document here
     once = lines.repartition("doc_id", "body").dropDuplicates(["doc_id", "body", "line"])
-    placed = once.withColumn("at", before * _POSITIONS + F.col("line"))
-    order = text.orderBy("at")
-    window = order.rangeBetween(0, min_words * _POSITIONS)
-    runs = placed.select("*", F.sum("words").over(window).alias("n"), F.min("hash").over(window).alias("least"), F.collect_list("hash").over(window).alias("own"))
-    runs = runs.withColumn("following", F.lead("own").over(order)).withColumn("next", F.last("following").over(window))
-    return runs.filter(F.col("n") >= min_words).select(
-        "doc_id", "body", "line", F.xxhash64("least", "own").alias("fingerprint"), F.size("own").alias("size"),
-        F.coalesce("next", F.array().cast("array<bigint>")).alias("next"),
-    )
+    placed = once.withColumn("last", F.sum("words").over(text.orderBy("line"))).withColumn("first", F.col("last") - F.col("words"))
+    # every line has a word, so its first and its last word order the lines as well
+    by_first, by_last = text.orderBy("first"), text.orderBy("last")
+    window = by_first.rangeBetween(0, min_words - 1)
+    here = F.struct("hash", "line", "first", "last")
+    whole = F.when(F.max("last").over(window) - F.col("first") >= min_words, F.min(F.struct("hash", "first")).over(window))
+    picked = placed.withColumns({
+        "pick": whole["first"], "on": F.collect_list(here).over(window), "back": F.collect_list(here).over(by_last.rangeBetween(1 - min_words, 0))
+    })
+    picks = F.collect_list("pick").over(by_first.rangeBetween(1 - min_words, 0))
+    ahead = F.concat(F.array(here), F.coalesce(F.lead("on").over(by_first), F.array()))
+    behind = F.concat(F.array(here), F.reverse(F.coalesce(F.lag("back").over(by_first), F.array())))
+    found = picked.select(
+        "doc_id", "body", "line", "first", "last", F.array_contains(picks, F.col("first")).alias("selected"), ahead.alias("ahead"), behind.alias("behind")
+    ).filter("selected")
+    half = min_words // 2
+
+    def fingerprint(side: str, distance: Column, size: Column) -> Column:
+        own = F.filter(side, lambda x: distance(x) < half)
+        return F.when(size(F.element_at(own, -1)) >= half, F.xxhash64(F.lit(side), F.transform(own, lambda x: x["hash"])))
+
+    prints = F.array_compact(F.array(
+        fingerprint("ahead", lambda x: x["first"] - F.col("first"), lambda x: x["last"] - F.col("first")),
+        fingerprint("behind", lambda x: F.col("last") - x["last"], lambda x: F.col("last") - x["first"]),
+    ))
+    return found.select("doc_id", "body", "line", prints.alias("prints"), "ahead", "behind")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
@@ -60,16 +74,22 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
 
     Earlier means in a document of smaller id, or further up in the same text.
     """
-    windows = window_fingerprints(hashed_lines(docs), min_words).checkpoint()
+    chosen = selected_lines(hashed_lines(docs), min_words).withColumn("print", F.explode("prints")).drop("prints").checkpoint()
     place = F.struct("doc_id", "body", "line")
-    first = windows.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "body", "line", "next")).alias("first"), F.count("*").alias("n"))
-    repeated = first.filter("n > 1").select("fingerprint", "first")
-    matches = lookup_join(windows, repeated, on="fingerprint", salt_cols=["doc_id", "line"], n_salts=FINGERPRINT_SALTS, how="inner")
-    later = matches.filter(place > F.struct("first.doc_id", "first.body", "first.line"))
-    # the lines after the window that follow the first occurrence as well
-    same = F.zip_with("next", "first.next", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    more = F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same)).cast("int")
-    return later.select("doc_id", "body", "line", (F.col("size") + more).alias("length"))
+    sides = [F.transform(side, lambda x: x["hash"]).alias(side) for side in ("ahead", "behind")]
+    first = chosen.groupBy("print").agg(F.min(F.struct("doc_id", "body", "line", *sides)).alias("origin"), F.count("*").alias("n"))
+    repeated = first.filter("n > 1").select("print", "origin")
+    matches = lookup_join(chosen, repeated, on="print", salt_cols=["doc_id", "line"], n_salts=FINGERPRINT_SALTS, how="inner")
+    later = matches.filter(place > F.struct("origin.doc_id", "origin.body", "origin.line"))
+
+    def last_equal(side: str) -> Column:
+        same = F.zip_with(side, f"origin.{side}", lambda own, other: F.coalesce(own["hash"] == other, F.lit(False)))
+        ends = F.array_position(same, False)
+        return F.get(side, F.when(ends == 0, F.size(side)).otherwise(ends - 1).cast("int") - 1)
+
+    runs = later.select("doc_id", "body", last_equal("behind").alias("top"), last_equal("ahead").alias("end"))
+    runs = runs.filter(F.col("end.last") - F.col("top.first") >= min_words)
+    return runs.select("doc_id", "body", F.col("top.line").alias("line"), (F.col("end.line") - F.col("top.line") + 1).alias("length")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
