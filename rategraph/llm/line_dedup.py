@@ -74,20 +74,21 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
 
     Earlier means in a document of smaller id, or further up in the same text.
     """
-    chosen = selected_lines(hashed_lines(docs), min_words).withColumn("print", F.explode("prints")).drop("prints").checkpoint()
-    place = F.struct("doc_id", "body", "line")
-    sides = [F.transform(side, lambda x: x["hash"]).alias(side) for side in ("ahead", "behind")]
-    first = chosen.groupBy("print").agg(F.min(F.struct("doc_id", "body", "line", *sides)).alias("origin"), F.count("*").alias("n"))
-    repeated = first.filter("n > 1").select("print", "origin")
-    matches = lookup_join(chosen, repeated, on="print", salt_cols=["doc_id", "line"], n_salts=FINGERPRINT_SALTS, how="inner")
-    later = matches.filter(place > F.struct("origin.doc_id", "origin.body", "origin.line"))
+    place = F.struct("doc_id", "body", "line").alias("place")
+    chosen = selected_lines(hashed_lines(docs), min_words).select(place, "prints", "ahead", "behind").checkpoint()
+    prints = chosen.select("place", F.explode("prints").alias("print"))
+    first = prints.groupBy("print").agg(F.min("place").alias("origin"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    repeated = lookup_join(prints, first, on="print", salt_cols=["place"], n_salts=FINGERPRINT_SALTS, how="inner")
+    later = repeated.filter("place > origin").select("place", "origin").distinct().join(chosen.drop("prints"), "place")
+    origins = chosen.select(F.col("place").alias("origin"), *[F.transform(side, lambda x: x["hash"]).alias(f"origin_{side}") for side in ("ahead", "behind")])
+    matches = lookup_join(later, origins, on="origin", salt_cols=["place"], n_salts=FINGERPRINT_SALTS, how="inner")
 
     def last_equal(side: str) -> Column:
-        same = F.zip_with(side, f"origin.{side}", lambda own, other: F.coalesce(own["hash"] == other, F.lit(False)))
+        same = F.zip_with(side, f"origin_{side}", lambda own, other: F.coalesce(own["hash"] == other, F.lit(False)))
         ends = F.array_position(same, False)
         return F.get(side, F.when(ends == 0, F.size(side)).otherwise(ends - 1).cast("int") - 1)
 
-    runs = later.select("doc_id", "body", last_equal("behind").alias("top"), last_equal("ahead").alias("end"))
+    runs = matches.select("place.doc_id", "place.body", last_equal("behind").alias("top"), last_equal("ahead").alias("end"))
     runs = runs.filter(F.col("end.last") - F.col("top.first") >= min_words)
     return runs.select("doc_id", "body", F.col("top.line").alias("line"), (F.col("end.line") - F.col("top.line") + 1).alias("length")).distinct()
 
