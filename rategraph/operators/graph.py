@@ -196,6 +196,31 @@ def spanning_links(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> Data
     return links.select("at.line_id", "at.batch", "at.src", "at.dst", "component")
 
 
+def withdrawn_components(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """What withdrawing each load alone would change: ``batch, vertex, old_component, new_component``.
+
+    ``edges`` has ``batch, src, dst``. A row is a vertex that the other loads label differently, or no longer name
+    (NULL). Only components that a load has edges in can change, so only their edges are labelled again, once for
+    each such load. All loads are labelled in one run, in which a vertex is a pair of the withdrawn load and its id.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    lines = edges.select("batch", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+    labels = connected_components(lines, rows_per_salt=rows_per_salt).checkpoint()
+    n_salts = salts_for(lines.count(), rows_per_salt)
+    ends = labels.withColumnRenamed("vertex", "src")
+    placed = lookup_join(lines, ends, on="src", salt_cols=["dst"], n_salts=n_salts, how="inner").checkpoint()
+    loads = placed.groupBy("component").agg(F.collect_set("batch").alias("loads")).checkpoint()
+    kept = lookup_join(placed, loads, on="component", salt_cols=["src", "dst"], n_salts=n_salts, how="inner")
+    kept = kept.select("batch", "src", "dst", F.explode("loads").alias("without")).filter("batch != without")
+    pair = [F.struct("without", F.col(end).alias("id")).alias(end) for end in ("src", "dst")]
+    left = connected_components(kept.select(*pair), rows_per_salt=rows_per_salt)
+    left = left.select(F.col("vertex.without").alias("batch"), F.col("vertex.id").alias("vertex"), F.col("component.id").alias("new_component"))
+    before = lookup_join(labels, loads, on="component", salt_cols=["vertex"], n_salts=n_salts, how="inner")
+    before = before.select(F.explode("loads").alias("batch"), "vertex", F.col("component").alias("old_component"))
+    changed = before.join(left, ["batch", "vertex"], "left").filter(~F.col("old_component").eqNullSafe(F.col("new_component")))
+    return changed.select("batch", "vertex", "old_component", "new_component")
+
+
 def component_lookup(labeling: DataFrame, probes: DataFrame, vertex_col: str = "vertex", strict: bool = False) -> DataFrame:
     """The label of each distinct probe vertex: NULL when the labeling does not know it, or an
     error with ``strict``."""

@@ -92,6 +92,11 @@ def component_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.spanning_links(edges_load(spark, data_dir))
 
 
+def component_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that change or disappear if one batch is taken back: batch, vertex, old_component, new_component."""
+    return G.withdrawn_components(edges_load(spark, data_dir))
+
+
 def graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct neighbours and triangles at every vertex: vertex, n_neighbors, n_triangles."""
     return D.triangle_counts(edges_load(spark, data_dir))

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from rategraph.functions.text import fixed_or_nan
 from rategraph.operators import ratings as R
+from rategraph.operators.predict import prediction_errors, train_ratings
 from rategraph.operators.recommend import recommend_titles
 from rategraph.operators.similarity import item_cosine, item_pairs
+from rategraph.session import fresh_path
 from rategraph.sources.ratings import load_ratings, matrix_text, ratings_quarantine
 from rategraph.sources.tables import read_table
+from rategraph.sources.text import write_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,24 @@ def ratings_top_raters_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_raters_text(R.top_raters(_matrix(spark, data_dir)))
 
 
+def ratings_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the ratings that a model has not learned from: item, user_id, rating, prediction.
+
+    A tenth of the ratings of each title's last line is held back: those whose line and user leave the same
+    remainder modulo ten. The model, the predictions and its error beside that of the titles' means are saved as
+    ``model``, ``predictions`` and ``errors`` in a new folder ``rating_model-...`` of the shared folder.
+    """
+    cells = R.unpivot_ratings(R.dedupe_titles(_matrix(spark, data_dir)))
+    held_back = F.pmod("line_id", F.lit(10)) == F.pmod("user_id", F.lit(10))
+    model = train_ratings(cells.filter(~held_back))
+    path = fresh_path(spark, "rating_model")
+    model.save(f"{path}/model")
+    write_table(model.predict(cells.filter(held_back)), f"{path}/predictions")
+    predicted = spark.read.parquet(f"{path}/predictions")
+    write_table(prediction_errors(predicted), f"{path}/errors")
+    return predicted.select("item", "user_id", "rating", "prediction")
+
+
 def ratings_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_count(_lines(spark, data_dir))
 

@@ -152,3 +152,19 @@ def test_text_files_read_as_edges_and_ratings(spark, scratch):
         handle.write("A,1,,3\nB,x,1,2\n")
     got = [(r["item"], r["ratings"]) for r in read_ratings(spark, ratings_dir).collect()]
     assert got == [("A", [1, None, 3])]
+
+
+def test_withdrawn_loads_equal_a_run_on_the_others(spark):
+    import random
+
+    from rategraph.operators.graph import connected_components, withdrawn_components
+
+    rng = random.Random(3)
+    edges = [(rng.choice([0, 0, 0, 1, 2, 3]), rng.randrange(60), rng.randrange(60)) for _ in range(55)] + [(2, 100, 100), (2, 101, 102), (1, 102, 101)]
+    label = lambda kept: {r["vertex"]: r["component"] for r in connected_components(spark.createDataFrame(kept, "src long, dst long")).collect()}
+    old, expected = label([e[1:] for e in edges]), set()
+    for batch in range(4):
+        new = label([e[1:] for e in edges if e[0] != batch])
+        expected |= {(batch, v, c, new.get(v)) for v, c in old.items() if new.get(v) != c}
+    found = withdrawn_components(spark.createDataFrame(edges, "batch int, src long, dst long"), rows_per_salt=20).collect()
+    assert len(found) == len(expected) and {tuple(row) for row in found} == expected
