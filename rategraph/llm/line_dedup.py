@@ -112,8 +112,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Data
     cuts = cuts.select("doc_id", "body", F.size("cut").alias("dropped"), stretches.alias("stretches"))
     # the row travels as one column, so that its names cannot clash with those used here
     others = [column for column in docs.columns if column not in ("text", "dropped_lines")]
-    whole = docs.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("hashed"), F.split("text", "\n").alias("lines"))
+    whole = docs.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("hashed"), "text")
     joined = whole.join(cuts, whole["row.doc_id"].eqNullSafe(cuts["doc_id"]) & (whole["hashed"] == cuts["body"]), "left")
+    joined = joined.withColumn("lines", F.split("text", "\n"))
     kept = F.flatten(F.transform("stretches", lambda stretch: F.slice("lines", stretch["from"], stretch["n"])))
     text = F.array_join(F.coalesce(kept, "lines"), "\n").alias("text")
     dropped = F.coalesce("dropped", F.lit(0)).alias("dropped_lines")
