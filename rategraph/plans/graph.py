@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rategraph.operators import bridges as B
 from rategraph.operators import density as D
 from rategraph.operators import graph as G
 from rategraph.session import fresh_path
@@ -97,6 +98,11 @@ def component_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.withdrawn_components(edges_load(spark, data_dir))
 
 
+def graph_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges whose removal splits a component: vertex_a, vertex_b, component, cut_component, n_cut_off."""
+    return B.graph_bridges(edges_load(spark, data_dir))
+
+
 def graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct neighbours and triangles at every vertex: vertex, n_neighbors, n_triangles."""
     return D.triangle_counts(edges_load(spark, data_dir))
