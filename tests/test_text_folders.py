@@ -76,3 +76,52 @@ def test_recommendations_do_not_depend_on_blocks(spark):
     assert not [row for row in one if row["item"] == "unrated"]
     with pytest.raises(ValueError):
         recommend_titles(matrix.union(spark.createDataFrame([(100, "short", [1])], matrix.schema)))
+
+
+def expected_recommendations(rows):
+    """The definition, pair by pair."""
+    vectors, found = {}, []
+    for _, item, ratings in rows:
+        known = [r for r in ratings if r is not None]
+        filled = [sum(known) / len(known) if r is None else r for r in ratings] if known else []
+        norm = sum(x * x for x in filled) ** 0.5
+        vectors[item] = [x / norm for x in filled] if norm else None
+    for user in range(len(rows[0][2])):
+        scores = []
+        for _, item, own in rows:
+            if own[user] is not None or not vectors[item]:
+                continue
+            near = [(sum(map(lambda x, y: x * y, vectors[item], vectors[other])), r[user]) for _, other, r in rows if vectors[other] and r[user] is not None]
+            weight = sum(abs(s) for s, _ in near)
+            if weight >= 1e-9:
+                scores.append((-round(sum(s * r for s, r in near) / weight, 9), item))
+        found += [(user + 1, rank, item, -score) for rank, (score, item) in enumerate(sorted(scores)[:10], 1)]
+    return found
+
+
+@pytest.mark.parametrize("table_users", [1000, 4])
+@pytest.mark.parametrize("signs", ["positive", "one sign a line", "a few of both signs", "equal"])
+def test_recommendations_follow_their_definition(spark, signs, table_users):
+    def rating(line, user):
+        if (line * 7 + user * 5 + line * user) % 3 == 0:
+            return None
+        value = 5 if signs == "equal" else (line * user + line) % 6
+        flip = signs == "one sign a line" and line % 4 == 0 or signs == "a few of both signs" and line % 9 == 0 and user % 2
+        return -value if flip else value
+
+    rows = [(i, f"t{i:02}", [rating(i, u) for u in range(8)]) for i in range(40)] + [(99, "unrated", [None] * 8)]
+    matrix = spark.createDataFrame(rows, "line_id bigint, item string, ratings array<int>")
+    found = sorted(tuple(row) for row in recommend_titles(matrix, max_block_rows=16, table_users=table_users).collect())
+    expected = expected_recommendations(rows)
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
+
+
+def test_recommendations_shuffle_no_cells(spark):
+    # before the last ranking, a block of lines sends on ten titles for each user, not a row for each blank cell
+    rows = [(i, f"t{i:03}", [i % 5 + 1, None, None, i % 3 + 1]) for i in range(300)]
+    best = recommend_titles(spark.createDataFrame(rows, "line_id bigint, item string, ratings array<int>"))
+    assert best.count() == 0  # nobody who left a title blank has rated another
+    rows += [(999, "rated", [1, 5, 4, 3])]
+    plan = recommend_titles(spark.createDataFrame(rows, "line_id bigint, item string, ratings array<int>"))
+    assert plan.count() == 20 and "Join" not in plan._jdf.queryExecution().toString()
