@@ -7,6 +7,7 @@ that a first fit has not seen, so that factors which only repeat noise count for
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -21,11 +22,13 @@ ROUNDS = 8
 PENALTY = 0.1
 # one known rating in so many measures the weight of the factors
 TRIAL_STEP = 10
+# ratings that one block of the factorization holds; ten blocks are the least
+BLOCK_RATINGS = 4_000_000
 
 
 @dataclass
 class RatingModel:
-    """Mean ratings of titles (``line_id, mean``), the mean over all ratings, the factors and their weight."""
+    """Titles (``line_id, mean``, and ``title``, their number in the factors), the mean of all ratings, the factors and their weight."""
 
     means: DataFrame
     overall: float
@@ -36,8 +39,8 @@ class RatingModel:
         """``cells`` (``line_id, user_id`` and others) with ``title_mean`` and ``prediction``, which are always finite."""
         found = cells.join(self.means, "line_id", "left").withColumn("title_mean", F.coalesce("mean", F.lit(self.overall))).drop("mean")
         if self.factors is None:
-            return found.withColumn("prediction", F.col("title_mean"))
-        found = self.factors.transform(found.withColumn("title", F.col("line_id").cast("int"))).drop("title")
+            return found.withColumn("prediction", F.col("title_mean")).drop("title")
+        found = self.factors.transform(found.withColumn("title", F.coalesce("title", F.lit(-1)))).drop("title")
         added = F.nanvl(F.coalesce(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(0.0))
         return found.withColumn("prediction", F.col("title_mean") + self.weight * added)
 
@@ -57,20 +60,31 @@ class RatingModel:
         return RatingModel(spark.read.parquet(f"{path}/means"), overall, factors, weight)
 
 
+def _numbered(means: DataFrame) -> DataFrame:
+    """``means`` with ``title``, a number of 32 bits: ``line_id`` itself if all of them fit, else one made from the row's place."""
+    rows = means.withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("at", 33), F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    low, high, last = rows.agg(F.min("line_id"), F.max("line_id"), F.max(part)).first()
+    fit = low is None or 0 <= low and high < 1 << 31
+    return rows.withColumn("title", (F.col("line_id") if fit else place * (last + 1) + part).cast("int")).drop("at")
+
+
 def _fit(cells: DataFrame) -> tuple[DataFrame, float, ALSModel | None]:
     """Means of the titles, the overall mean and factors of ``cells``; no factors without any ratings."""
-    means = cells.groupBy("line_id").agg(F.avg("rating").alias("mean")).checkpoint()
+    means = _numbered(cells.groupBy("line_id").agg(F.avg("rating").alias("mean")))
     overall = cells.agg(F.avg("rating")).first()[0]
     if overall is None:
         return means, 0.0, None
-    known = lookup_join(cells, means, on="line_id", salt_cols=["user_id"], n_salts=salts_for(cells.count()), how="inner")
-    known = known.select("user_id", F.col("line_id").cast("int").alias("title"), (F.col("rating") - F.col("mean")).cast("float").alias("off"))
+    n = cells.count()
+    known = lookup_join(cells, means, on="line_id", salt_cols=["user_id"], n_salts=salts_for(n), how="inner")
+    known = known.select("user_id", "title", (F.col("rating") - F.col("mean")).cast("float").alias("off"))
     als = ALS(rank=FACTORS, maxIter=ROUNDS, regParam=PENALTY, userCol="user_id", itemCol="title", ratingCol="off", seed=7)
+    als.setNumBlocks(max(10, math.ceil(n / BLOCK_RATINGS)))
     return means, float(overall), als.fit(known)
 
 
 def train_ratings(cells: DataFrame) -> RatingModel:
-    """A model of the ratings in ``line_id, user_id, rating``; each ``line_id`` is a title and fits 32 bits."""
+    """A model of the ratings in ``line_id, user_id, rating``; each ``line_id`` is a title."""
     ensure_checkpoint_dir(cells.sparkSession)
     known = cells.select("line_id", "user_id", "rating").checkpoint()
     trial = F.pmod(F.xxhash64("line_id", "user_id"), F.lit(TRIAL_STEP)) == 0

@@ -33,3 +33,12 @@ def test_unknown_titles_and_users_get_a_mean(spark):
     found = [row["prediction"] for row in train_ratings(known).predict(asked).orderBy("line_id", "user_id").collect()]
     assert found[0] == 4.5 and abs(found[2] - 10 / 3) < 1e-9 and abs(found[1]) < 10
     assert train_ratings(known.limit(0)).predict(asked).agg(F.max("prediction")).first()[0] == 0
+
+
+def test_titles_may_have_large_ids(spark, scratch):
+    known, asked = (
+        cells.withColumn("line_id", F.col("line_id") * 10**12 - 5) for cells in split(spark, "if(pmod(hash(user_id), 2) = pmod(hash(line_id, 1), 2), 5, 1)")
+    )
+    train_ratings(known).save(f"{scratch}/model")
+    errors = prediction_errors(RatingModel.load(spark, f"{scratch}/model").predict(asked)).first()
+    assert errors["n_ratings"] == 640 and errors["model_error"] < errors["mean_error"] / 4
