@@ -53,3 +53,11 @@ def test_bits_do_not_depend_on_what_is_scored_together(model, docs, monkeypatch)
     together = M.text_bits(model, texts)
     monkeypatch.setattr(M, "PIECE", 37)
     assert together == pytest.approx(np.concatenate([M.text_bits(model, [text]) for text in texts]), rel=1e-5)
+
+
+def test_the_mixer_learns_from_every_training_text(spark, monkeypatch):
+    docs = spark.range(1200).selectExpr("id AS doc_id", "concat('word ', id % 7, ' and ', id) AS text")
+    learned, learn = [], M.learn_mixer
+    monkeypatch.setattr(M, "learn_mixer", lambda texts, *rest: learned.append(texts.count()) or learn(texts, *rest))
+    assert M.score_texts(docs, F.col("doc_id") % 5 != 1).count() == 1200
+    assert learned == [960]
