@@ -19,8 +19,11 @@ from rategraph.operators.graph import spanning_links
 from rategraph.operators.skew import ROWS_PER_SALT, lookup_join, salts_for
 from rategraph.session import ensure_checkpoint_dir
 
+# arcs out of one vertex that a task should put in order
+ARCS_PER_PART = 2_000_000
 
-def _walk(tree: DataFrame, marks: DataFrame, n_salts: int) -> DataFrame:
+
+def _walk(tree: DataFrame, marks: DataFrame, n_salts: int, n_parts: int) -> DataFrame:
     """The walk around each tree of ``a, b, component``: ``arc, next, mark, head, component``.
 
     Arcs 2 i and 2 i + 1 are the two directions of an edge. ``next`` is negative at the end of a walk, which starts and
@@ -30,7 +33,7 @@ def _walk(tree: DataFrame, marks: DataFrame, n_salts: int) -> DataFrame:
     ways = [F.struct((edge + i).alias("arc"), F.col(tail).alias("tail"), F.col(head).alias("head")) for i, (tail, head) in enumerate(("ab", "ba"))]
     arcs = tree.select("component", F.array(*ways).alias("ways")).checkpoint().select("component", F.inline("ways"))
     # the arcs out of a vertex form a ring; a hub's ring is put together from several parts
-    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("head"), F.lit(n_salts)))
+    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("head"), F.lit(n_parts)))
     around = Window.partitionBy("tail").orderBy("part")
     parts = arcs.groupBy("tail", "part").agg(F.min("arc").alias("first"))
     parts = parts.select("tail", "part", F.lead("first").over(around).alias("following"), F.first("first").over(around).alias("start"))
@@ -78,7 +81,7 @@ def _smallest_below(bridges: DataFrame, places: DataFrame, n_salts: int) -> Data
     return found.groupBy(*bridges.columns).agg(F.min("smallest").alias("cut_component"))
 
 
-def graph_bridges(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def graph_bridges(edges: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT) -> DataFrame:
     """The bridges of ``src, dst``: ``vertex_a, vertex_b, component, cut_component, n_cut_off``.
 
     Direction, repeated edges and self-loops do not matter. ``component`` is the smallest vertex of the component,
@@ -86,11 +89,12 @@ def graph_bridges(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataF
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = simple_edges(edges).checkpoint()
-    n_salts = salts_for(2 * e.count(), rows_per_salt)
+    n_arcs = 2 * e.count()
+    n_salts, n_parts = salts_for(n_arcs, rows_per_salt), salts_for(n_arcs, rows_per_salt or ARCS_PER_PART)
     rows = e.select(F.lit(0).alias("batch"), F.lit(0).alias("line_id"), F.col("a").alias("src"), F.col("b").alias("dst"))
     tree = spanning_links(rows, rows_per_salt).select(F.col("src").alias("a"), F.col("dst").alias("b"), "component").checkpoint()
     others = e.join(tree, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("vertex"), F.xxhash64("a", "b").alias("mark"))
-    walk = _walk(tree, others.groupBy("vertex").agg(F.bit_xor("mark").alias("mark")), n_salts).checkpoint()
+    walk = _walk(tree, others.groupBy("vertex").agg(F.bit_xor("mark").alias("mark")), n_salts, n_parts).checkpoint()
     places = _places(walk).join(walk.select("arc", "head", "component"), "arc").checkpoint()
     # the walk goes down an edge before it comes up again
     way = F.struct("left", "mark", "head")

@@ -23,7 +23,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(*ends)).alias("e")).select("e.*")
 
 
-def triangle_counts(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def triangle_counts(edges: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT) -> DataFrame:
     """Distinct neighbours and triangles of every endpoint of ``src, dst``: ``vertex, n_neighbors, n_triangles``.
 
     Every edge points to its end with more neighbours. Then no vertex of m edges points to more than sqrt(2 m)
@@ -72,7 +72,7 @@ def _without_trees(e: DataFrame, n_salts: int) -> DataFrame:
         e = e.checkpoint()
 
 
-def core_numbers(edges: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def core_numbers(edges: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT) -> DataFrame:
     """The largest k for which each endpoint of ``src, dst`` is in a k-core: ``vertex, core``.
 
     Trees are peeled off first. In the rest every vertex starts with its number of neighbours and takes, round by

@@ -32,7 +32,7 @@ def _empty() -> F.Column:
 
 
 def replay(
-    ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None, rows_per_salt: int = ROWS_PER_SALT
+    ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None, rows_per_salt: int | None = ROWS_PER_SALT
 ) -> DataFrame:
     """Every position's result: request_id, pos, op, key, result (the value just before it).
 
@@ -65,7 +65,7 @@ def multi_put(replayed: DataFrame) -> DataFrame:
     return replayed.filter(F.col("op") == "put").select("request_id", "pos", "key", F.col("result").alias("old_value"))
 
 
-def multi_get(ops: DataFrame, state: DataFrame, rows_per_salt: int = ROWS_PER_SALT, n_rows: int | None = None) -> DataFrame:
+def multi_get(ops: DataFrame, state: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT, n_rows: int | None = None) -> DataFrame:
     """Each get position answered from ``state`` alone: request_id, pos, key, value (empty if absent).
 
     ``n_rows``, an upper bound of the number of get positions, saves counting them to size the salts.

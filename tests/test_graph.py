@@ -67,6 +67,15 @@ def test_long_path_converges(spark):
     assert len(got) == 1000 and set(got.values()) == {0}
 
 
+def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
+    read, mark = [], G._mark_leaves
+    monkeypatch.setattr(G, "_mark_leaves", lambda e: read.append(e.count()) or mark(e))
+    stars = [(100 * i, 100 * i + j) for i in range(20) for j in range(1, 30)]
+    path = [(5000 + i, 5001 + i) for i in range(40)]
+    assert labels(G.connected_components(edge_df(spark, stars + path))) == union_find(stars + path)
+    assert len(read) > 1 and max(read[1:]) <= len(path)
+
+
 def test_random_graphs_match_union_find_with_and_without_salts(spark):
     rng = random.Random(11)
     for _ in range(3):
