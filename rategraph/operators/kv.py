@@ -5,8 +5,8 @@ Input ``ops``: ``request_id, pos, op, key, value`` (accepted positions, see ``so
 keys read as empty bytes, as the store answers them.
 
 - ``replay``: what every position read (get) or replaced (put): an as-of lookup of the latest
-  earlier put of its key. Computed per (key, chunk) of the log with the last put of earlier
-  chunks carried over, so a hot key is spread over many tasks (see ``ordering``).
+  earlier put of its key. A hot key's log is cut into chunks with the last put of earlier
+  chunks carried over, so it is spread over many tasks (see ``ordering``).
 - ``apply_log``: the next state. One partial aggregation: the maximum of (from_log, request_id,
   pos, value) per key, so the latest write wins and a snapshot value survives only if never written.
 - ``multi_get``: lookups against the snapshot, with hot keys spread over salts.
@@ -31,33 +31,50 @@ def _empty() -> F.Column:
     return F.lit(b"").cast("binary")
 
 
+def _log_parts(log: DataFrame, rows_per_chunk: int, n_rows: int) -> tuple[DataFrame, F.Column | None]:
+    """Add ``part``, a key and a chunk of the log; also return which keys have several chunks, as a condition.
+
+    Only keys with more than ``rows_per_chunk`` positions are cut, of which there are ``n_rows / rows_per_chunk`` at most.
+    """
+    key_hash = F.xxhash64("key")
+    hot = []
+    if n_rows > rows_per_chunk:
+        hot = [row["h"] for row in log.groupBy(key_hash.alias("h")).count().filter(F.col("count") > rows_per_chunk).collect()]
+    if not hot:
+        return log.withColumn("part", F.struct("key", F.lit(0).alias("chunk"))), None
+    is_hot = key_hash.isin(hot)
+    chunked, _ = with_order_chunks(log, "request_id", rows_per_chunk, n_rows)
+    return chunked.withColumn("part", F.struct("key", F.when(is_hot, F.col("chunk")).otherwise(0).alias("chunk"))).drop("chunk"), is_hot
+
+
 def replay(
     ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None, rows_per_salt: int | None = ROWS_PER_SALT
 ) -> DataFrame:
     """Every position's result: request_id, pos, op, key, result (the value just before it).
 
-    The windows find which put a position sees and carry no values; each value joins once, at the end.
+    Copies of a position, which stand next to each other in the order of the log, give one row, so ``ops`` may come from a
+    log with redelivered requests. Keys and values are shuffled once, with the stored values as the first puts.
     ``n_rows``, an upper bound of the number of positions, saves counting them to size chunks and salts.
     """
-    log = ops.select("request_id", "pos", "op", "key")
+    log = ops.select("request_id", "pos", "op", "key", "value")
     n_rows = log.count() if n_rows is None else n_rows
-    chunked, _ = with_order_chunks(log, "request_id", rows_per_chunk, n_rows)
-    put = F.when(F.col("op") == "put", F.struct("request_id", "pos"))
-    before = Window.partitionBy("key", "chunk").orderBy("request_id", "pos").rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("own", F.last(put, ignorenulls=True).over(before))
-    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunked.groupBy("key", "chunk").agg(F.max(put).alias("latest")).select(
-        "key", "chunk", F.last("latest", ignorenulls=True).over(earlier).alias("carry")
-    )
-    # no put stands at position -1: it marks the value that the key had before the log
-    at_start = F.struct(F.lit(0).cast("bigint").alias("request_id"), F.lit(-1).alias("pos"))
-    seen = local.join(carried, ["key", "chunk"]).select(
-        "request_id", "pos", "op", "key", F.struct("key", F.coalesce("own", "carry", at_start).alias("at")).alias("version")
-    )
-    written = ops.filter(F.col("op") == "put").select(F.struct("key", F.struct("request_id", "pos").alias("at")).alias("version"), "value")
-    stored = state.select(F.struct("key", at_start.alias("at")).alias("version"), "value")
-    found = lookup_join(seen, written.unionByName(stored), "version", ["request_id", "pos"], salts_for(n_rows, rows_per_salt))
-    return found.select("request_id", "pos", "op", "key", F.coalesce("value", _empty()).alias("result"))
+    parts, is_hot = _log_parts(log, rows_per_chunk, n_rows)
+    # stored values come first: they have no request, and no position of the log is -1
+    nowhere = [F.lit(None).cast("bigint").alias("request_id"), F.lit(-1).alias("pos"), F.lit("put").alias("op")]
+    stored = state.select(*nowhere, "key", "value", F.struct("key", F.lit(0).alias("chunk")).alias("part"))
+    parts = parts.unionByName(stored)
+    in_order = Window.partitionBy("part").orderBy("request_id", "pos")
+    place, written = F.struct("request_id", "pos"), F.when(F.col("op") == "put", F.col("value"))
+    own = F.last(written, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    seen = parts.select("*", own.alias("own"), F.lag(place).over(in_order).eqNullSafe(place).alias("copy")).filter("pos >= 0 and not copy")
+    result = F.col("own")
+    if is_hot is not None:
+        earlier = Window.partitionBy("part.key").orderBy("part.chunk").rowsBetween(Window.unboundedPreceding, -1)
+        latest = F.max(F.when(F.col("op") == "put", F.struct("request_id", "pos", "value"))).alias("latest")
+        carried = parts.filter(is_hot).groupBy("part").agg(latest).select("part", F.last("latest.value", ignorenulls=True).over(earlier).alias("carry"))
+        seen = lookup_join(seen, carried, "part", ["request_id", "pos"], salts_for(n_rows, rows_per_salt))
+        result = F.coalesce("own", "carry")
+    return seen.select("request_id", "pos", "op", "key", F.coalesce(result, _empty()).alias("result"))
 
 
 def multi_put(replayed: DataFrame) -> DataFrame:

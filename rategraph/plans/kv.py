@@ -43,7 +43,7 @@ def kv_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
-    return K.replay(explode_accepted(accepted_requests(requests)), _snapshot(spark, data_dir), n_rows=position_bound(requests))
+    return K.replay(explode_accepted(valid_requests(requests)), _snapshot(spark, data_dir), n_rows=position_bound(requests))
 
 
 def kv_multi_put(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +57,7 @@ def kv_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_request_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
-    accepted = accepted_requests(requests)
-    replayed = K.replay(explode_accepted(accepted), _snapshot(spark, data_dir), n_rows=position_bound(requests))
-    return K.request_replies(accepted, replayed)
+    return K.request_replies(accepted_requests(requests), kv_replay(spark, data_dir))
 
 
 def kv_apply_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +78,8 @@ def kv_snapshot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def kv_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     bound = position_bound(requests)
-    accepted = accepted_requests(requests)
-    replayed = K.replay(explode_accepted(accepted), _snapshot(spark, data_dir), n_rows=bound)
-    return K.round_trip_check(accepted, replayed, n_rows=bound)
+    replayed = K.replay(explode_accepted(valid_requests(requests)), _snapshot(spark, data_dir), n_rows=bound)
+    return K.round_trip_check(accepted_requests(requests), replayed, n_rows=bound)
 
 
 def kv_reshard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,17 @@ def test_chunked_replay_matches_single_chunk(spark):
     assert_same_rows(salted.toPandas(), K.multi_get(ops, state).toPandas())
 
 
+def test_replay_answers_redelivered_requests_once(spark):
+    # made-up requests for the test; 2 and 3 were delivered twice
+    rows = [(1, "get", ["a", "b"], None), (2, "put", ["a", "a"], [b"x", b"y"]), (3, "get", ["a"], None), (4, "put", ["a"], [b"z"])]
+    ops = explode_accepted(requests_df(spark, rows + rows[1:3]))
+    state = spark.createDataFrame([("a", b"s")], KV_SNAPSHOT)
+    expected = [(1, 0, b"s"), (1, 1, b""), (2, 0, b"s"), (2, 1, b"x"), (3, 0, b"y"), (4, 0, b"y")]
+    for rows_per_chunk in (100, 2):
+        found = K.replay(ops, state, rows_per_chunk=rows_per_chunk).collect()
+        assert sorted((r["request_id"], r["pos"], bytes(r["result"])) for r in found) == expected
+
+
 def test_chunked_replay_on_stored_log(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     requests = spark.read.parquet(os.path.join(data_dir, "kv_requests.parquet"))
