@@ -23,7 +23,6 @@ from pyspark.sql.window import Window
 from rategraph.functions.text import string_hash
 from rategraph.operators.ordering import ROWS_PER_CHUNK, next_in_order, with_order_chunks
 from rategraph.operators.skew import ROWS_PER_SALT, lookup_join, salts_for
-from rategraph.session import ensure_checkpoint_dir
 
 
 def _empty() -> F.Column:
@@ -47,6 +46,12 @@ def _log_parts(log: DataFrame, rows_per_chunk: int, n_rows: int) -> tuple[DataFr
     return chunked.withColumn("part", F.struct("key", F.when(is_hot, F.col("chunk")).otherwise(0).alias("chunk"))).drop("chunk"), is_hot
 
 
+def _after_stored(parts: DataFrame, state: DataFrame) -> DataFrame:
+    """The log with the stored values as first puts: they have no request, and no position of the log is -1."""
+    nowhere = [F.lit(None).cast("bigint").alias("request_id"), F.lit(-1).alias("pos"), F.lit("put").alias("op")]
+    return parts.unionByName(state.select(*nowhere, "key", "value", F.struct("key", F.lit(0).alias("chunk")).alias("part")))
+
+
 def replay(
     ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None, rows_per_salt: int | None = ROWS_PER_SALT
 ) -> DataFrame:
@@ -59,10 +64,7 @@ def replay(
     log = ops.select("request_id", "pos", "op", "key", "value")
     n_rows = log.count() if n_rows is None else n_rows
     parts, is_hot = _log_parts(log, rows_per_chunk, n_rows)
-    # stored values come first: they have no request, and no position of the log is -1
-    nowhere = [F.lit(None).cast("bigint").alias("request_id"), F.lit(-1).alias("pos"), F.lit("put").alias("op")]
-    stored = state.select(*nowhere, "key", "value", F.struct("key", F.lit(0).alias("chunk")).alias("part"))
-    parts = parts.unionByName(stored)
+    parts = _after_stored(parts, state)
     in_order = Window.partitionBy("part").orderBy("request_id", "pos")
     place, written = F.struct("request_id", "pos"), F.when(F.col("op") == "put", F.col("value"))
     own = F.last(written, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -155,37 +157,45 @@ def version_history(ops: DataFrame, state: DataFrame, rows_per_chunk: int = ROWS
 
     Returns ``key, version, value, from_request_id, from_pos, to_request_id, to_pos, n_reads``. Version 0 is
     the value in ``state``, if there is one; the puts count from 1. Reads of a key without a version count
-    nowhere. Positions are numbered per key and chunk of the log without their values, which join at the end.
+    nowhere. Copies of a position count once. Keys and values are shuffled once; what crosses the chunks of a hot
+    key is a row per chunk.
     """
-    ensure_checkpoint_dir(ops.sparkSession)
-    chunked, _ = with_order_chunks(ops.select("request_id", "pos", "op", "key"), "request_id", rows_per_chunk, n_rows)
-    is_put = F.when(F.col("op") == "put", 1).otherwise(0).cast("bigint")
-    so_far = Window.partitionBy("key", "chunk").orderBy("request_id", "pos").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunked.groupBy("key", "chunk").agg(F.sum(is_put).alias("n")).select(
-        "key", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
-    )
-    numbered = chunked.withColumn("own", F.sum(is_put).over(so_far)).join(carried, ["key", "chunk"])
-    version, place = F.col("own") + F.col("before"), F.struct("request_id", "pos")
-    nowhere = F.lit(None).cast("struct<request_id: bigint, pos: int>")
-    # a put opens its version and ends the one before; a get is a read of the current one
-    opens = F.struct(version.alias("version"), place.alias("from"), nowhere.alias("to"), F.lit(0).alias("reads"))
-    ends = F.struct((version - 1).alias("version"), nowhere.alias("from"), place.alias("to"), F.lit(0).alias("reads"))
-    reads = F.struct(version.alias("version"), nowhere.alias("from"), nowhere.alias("to"), F.lit(1).alias("reads"))
-    events = numbered.select("key", F.inline(F.when(F.col("op") == "put", F.array(opens, ends)).otherwise(F.array(reads))))
-    spans = events.groupBy("key", "version").agg(F.max("from").alias("from"), F.max("to").alias("to"), F.sum("reads").alias("n_reads")).checkpoint()
-    written = ops.filter(F.col("op") == "put").select(F.struct("request_id", "pos").alias("from"), "value")
-    later = spans.filter("version > 0").join(written, "from")
-    first = state.select("key", "value").join(spans.filter("version = 0"), "key", "left")
-    return first.unionByName(later).select(
+    log = ops.select("request_id", "pos", "op", "key", "value")
+    parts, is_hot = _log_parts(log, rows_per_chunk, log.count() if n_rows is None else n_rows)
+    in_order, place = Window.partitionBy("part").orderBy("request_id", "pos"), F.struct("request_id", "pos")
+    once = _after_stored(parts, state).withColumn("copy", F.lag(place).over(in_order).eqNullSafe(place)).filter("not copy")
+    is_put, is_get = F.expr("cast(op = 'put' and pos >= 0 as bigint)"), F.expr("cast(op = 'get' as bigint)")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    counted = once.select("*", F.sum(is_put).over(so_far).alias("version"), F.sum(is_get).over(so_far).alias("gets"), F.sum(is_get).over(Window.partitionBy("part")).alias("all_gets"))
+    # a version's reads are the gets between its put and the next one
+    mark = F.struct("request_id", "pos", "gets")
+    spans = counted.filter("op = 'put'").withColumn("next", F.lead(mark).over(in_order))
+    to, until, gets = F.col("next"), F.coalesce("next.gets", "all_gets"), F.col("gets")
+    if is_hot is not None:
+        by_chunk = Window.partitionBy("part.key").orderBy("part.chunk")
+        earlier, later = by_chunk.rowsBetween(Window.unboundedPreceding, -1), by_chunk.rowsBetween(1, Window.unboundedFollowing)
+        chunks = counted.filter(is_hot).groupBy("part").agg(
+            F.sum(is_put).alias("n_puts"), F.sum(is_get).alias("n_gets"), F.min(F.when(F.col("op") == "put", mark)).alias("first")
+        )
+        chunks = chunks.select("*", F.coalesce(F.sum("n_puts").over(earlier), F.lit(0)).alias("puts_before"), F.coalesce(F.sum("n_gets").over(earlier), F.lit(0)).alias("gets_before"))
+        first = F.when(F.col("first").isNotNull(), F.struct("first.request_id", "first.pos", (F.col("first.gets") + F.col("gets_before")).alias("gets")))
+        chunks = chunks.withColumn("first", first).select(
+            "part", "puts_before", "gets_before", F.first("first", ignorenulls=True).over(later).alias("following"),
+            F.sum("n_gets").over(Window.partitionBy("part.key")).alias("key_gets"),
+        )
+        spans = spans.join(chunks, "part", "left").withColumn("version", F.col("version") + F.coalesce("puts_before", F.lit(0)))
+        before = F.coalesce("gets_before", F.lit(0))
+        to, gets = F.coalesce("next", "following"), F.col("gets") + before
+        until = F.coalesce(F.col("next.gets") + before, "following.gets", "key_gets", "all_gets")
+    return spans.select(
         "key",
-        F.coalesce("version", F.lit(0)).alias("version"),
+        "version",
         "value",
-        F.col("from.request_id").alias("from_request_id"),
-        F.col("from.pos").alias("from_pos"),
-        F.col("to.request_id").alias("to_request_id"),
-        F.col("to.pos").alias("to_pos"),
-        F.coalesce("n_reads", F.lit(0)).alias("n_reads"),
+        F.col("request_id").alias("from_request_id"),
+        F.when(F.col("pos") >= 0, F.col("pos")).alias("from_pos"),
+        to["request_id"].alias("to_request_id"),
+        to["pos"].alias("to_pos"),
+        (until - gets).alias("n_reads"),
     )
 
 

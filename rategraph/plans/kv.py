@@ -97,7 +97,7 @@ def kv_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every key, from which the store can be restored as of any request."""
     path = fresh_path(spark, "kv_history")
     requests = _requests(spark, data_dir)
-    ops = explode_accepted(accepted_requests(requests))
+    ops = explode_accepted(valid_requests(requests))
     write_table(K.version_history(ops, _snapshot(spark, data_dir), n_rows=position_bound(requests)), path)
     return spark.read.parquet(path)
 
