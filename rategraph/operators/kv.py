@@ -242,35 +242,24 @@ def shard_batches(accepted: DataFrame, n_shards: int = 2) -> DataFrame:
 
 
 def round_trip_check(
-    accepted: DataFrame, replayed: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None
+    requests: DataFrame, replayed: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, n_rows: int | None = None
 ) -> DataFrame:
     """Read-your-writes failures: client, put_request_id, get_request_id, pos, key.
 
     A round trip is an accepted put followed, as the client's next accepted request, by a get of
     the same key list. A position fails when the get's replayed result differs from the value the
-    put wrote there.
+    put wrote there. ``requests`` are accepted ones; copies of a request count once.
     """
-    # keys and values join only the requests that a get follows
-    order = next_in_order(accepted.select("request_id", "client", "op"), ["client"], "request_id", "next_id", rows_per_chunk, n_rows)
-    followed = order.filter(F.col("op") == "put").select("client", F.col("request_id").alias("put_request_id"), "next_id")
-    gets = accepted.filter(F.col("op") == "get").select(F.col("request_id").alias("next_id"), F.col("keys").alias("get_keys"))
-    puts = accepted.filter(F.col("op") == "put").select(F.col("request_id").alias("put_request_id"), F.col("keys").alias("put_keys"), "vals")
-    trips = followed.join(gets, "next_id").join(puts, "put_request_id").filter(F.col("put_keys") == F.col("get_keys"))
-    expected = trips.select(
-        "client",
-        "put_request_id",
-        F.col("next_id").alias("get_request_id"),
-        "vals",
-        F.posexplode("get_keys").alias("pos", "key"),
-    ).select(
-        "client",
-        "put_request_id",
-        "get_request_id",
-        F.col("pos").cast("int").alias("pos"),
-        "key",
-        F.get(F.col("vals"), F.col("pos")).alias("written"),
-    )
-    got = replayed.select(F.col("request_id").alias("get_request_id"), "pos", "result")
+    # key lists are compared by a digest of their lengths and bytes, so that keys travel only with the results
+    keys = F.concat_ws("", F.transform("keys", lambda key: F.concat(F.octet_length(key).cast("string"), F.lit(":"), key)))
+    heads = requests.select("request_id", "client", "op", F.unhex(F.sha2(keys, 256)).alias("digest")).dropDuplicates(["request_id"])
+    order = next_in_order(heads, ["client"], "request_id", "get_request_id", rows_per_chunk, n_rows)
+    followed = order.filter(F.col("op") == "put").select("client", F.col("request_id").alias("put_request_id"), "get_request_id", "digest")
+    gets = heads.filter(F.col("op") == "get").select(F.col("request_id").alias("get_request_id"), "digest")
+    puts = requests.filter(F.col("op") == "put").select(F.col("request_id").alias("put_request_id"), "vals").dropDuplicates(["put_request_id"])
+    trips = followed.join(gets, ["get_request_id", "digest"]).join(puts, "put_request_id")
+    expected = trips.select("client", "put_request_id", "get_request_id", F.posexplode("vals").alias("pos", "written"))
+    got = replayed.filter(F.col("op") == "get").select(F.col("request_id").alias("get_request_id"), "pos", "key", "result")
     return (
         expected.join(got, ["get_request_id", "pos"], "inner")
         .filter(~F.col("result").eqNullSafe(F.col("written")))

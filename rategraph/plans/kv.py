@@ -77,9 +77,7 @@ def kv_snapshot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
-    bound = position_bound(requests)
-    replayed = K.replay(explode_accepted(valid_requests(requests)), _snapshot(spark, data_dir), n_rows=bound)
-    return K.round_trip_check(accepted_requests(requests), replayed, n_rows=bound)
+    return K.round_trip_check(valid_requests(requests), kv_replay(spark, data_dir), n_rows=position_bound(requests))
 
 
 def kv_reshard(spark: SparkSession, data_dir: str) -> DataFrame:
