@@ -100,11 +100,14 @@ class Replies(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         latest = before = self.latest.get() if self.latest.exists() else None
-        for row in sorted(rows, key=lambda row: (row["request_id"], row["pos"])):
+        # a hot key has very many rows, so they are held without the key, which each of them repeats
+        held = [(row["request_id"], row["pos"], row["op"], row["value"]) for row in rows]
+        held.sort(key=lambda position: position[:2])
+        for request_id, pos, op, value in held:
             result = latest[2] if latest else b""
-            yield Row(request_id=row["request_id"], pos=row["pos"], op=row["op"], key=key[0], result=bytes(result))
-            if row["op"] == "put" and (latest is None or tuple(latest[:2]) < (row["request_id"], row["pos"])):
-                latest = (row["request_id"], row["pos"], bytes(row["value"]))
+            yield Row(request_id=request_id, pos=pos, op=op, key=key[0], result=bytes(result))
+            if op == "put" and (latest is None or tuple(latest[:2]) < (request_id, pos)):
+                latest = (request_id, pos, bytes(value))
         if latest is not before:
             self.latest.update(latest)
 
