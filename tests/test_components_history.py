@@ -45,3 +45,14 @@ def test_changes_name_each_retired_label(spark, scratch):
         expected += [(b, *labels, n) for labels, n in moved.items()]
         seen += pairs
     assert sorted(map(tuple, graph_jobs.component_changes(spark, scratch).collect())) == sorted(expected)
+
+
+def test_a_vertex_that_knows_its_group_is_not_followed_further(spark, monkeypatch):
+    written, stored = [], G.stored
+    monkeypatch.setattr(G, "stored", lambda *args, **kwargs: written.append(stored(*args, **kwargs)) or written[-1])
+    # a path whose edges are taken from one end, and a hub whose vertices all know their group at once
+    pairs = [(i, i + 1) for i in range(64)] + [(1000, 1001 + i) for i in range(2000)]
+    edges = spark.createDataFrame([(i, 0, a, b) for i, (a, b) in enumerate(pairs)], "line_id bigint, batch int, src bigint, dst bigint")
+    assert G.spanning_links(edges).count() == len(pairs)
+    moved = [table.filter("moved").count() + table.filter("not moved").count() for table in written if "moved" in table.columns]
+    assert len(moved) > 4 and max(moved[1:]) <= 65
