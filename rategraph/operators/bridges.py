@@ -2,7 +2,8 @@
 
 A spanning forest is walked once around every tree, down and up each of its edges. The walk is a linked list of arcs,
 whose places are found by pointer jumping: each round doubles how far an arc sees, so a long path takes as many
-rounds as the logarithm of its length. What hangs below a tree edge is then one stretch of the walk.
+rounds as the logarithm of its length. Most arcs only look for the next stop, and only the stops, one arc in sixteen or
+so, go on to the end. What hangs below a tree edge is then one stretch of the walk.
 
 Every edge outside the forest puts the same 64-bit hash on both of its ends. Below a tree edge they cancel out under
 exclusive or unless such an edge leads elsewhere, so a tree edge is a bridge if nothing is left. Only if the hashes of
@@ -11,16 +12,17 @@ different edges happen to cancel, with a probability of 2^-64 for each tree edge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rategraph.operators.density import simple_edges
-from rategraph.operators.graph import spanning_links
+from rategraph.operators.graph import spanning_links, stored
 from rategraph.operators.skew import ROWS_PER_SALT, lookup_join, salts_for
-from rategraph.session import ensure_checkpoint_dir
 
 # arcs out of one vertex that a task should put in order
 ARCS_PER_PART = 2_000_000
+# one arc in so many is a stop, from which the others learn their place
+ARCS_PER_STOP = 16
 
 
 def _walk(tree: DataFrame, marks: DataFrame, n_salts: int, n_parts: int) -> DataFrame:
@@ -31,7 +33,7 @@ def _walk(tree: DataFrame, marks: DataFrame, n_salts: int, n_parts: int) -> Data
     """
     edge = F.monotonically_increasing_id() * 2
     ways = [F.struct((edge + i).alias("arc"), F.col(tail).alias("tail"), F.col(head).alias("head")) for i, (tail, head) in enumerate(("ab", "ba"))]
-    arcs = tree.select("component", F.array(*ways).alias("ways")).checkpoint().select("component", F.inline("ways"))
+    arcs = stored(tree.select("component", F.array(*ways).alias("ways"))).select("component", F.inline("ways"))
     # the arcs out of a vertex form a ring; a hub's ring is put together from several parts
     arcs = arcs.withColumn("part", F.pmod(F.xxhash64("head"), F.lit(n_parts)))
     around = Window.partitionBy("tail").orderBy("part")
@@ -49,20 +51,38 @@ def _walk(tree: DataFrame, marks: DataFrame, n_salts: int, n_parts: int) -> Data
     )
 
 
+def _ahead(arcs: DataFrame) -> DataFrame:
+    return arcs.select(F.col("arc").alias("next"), F.col("next").alias("then"), F.col("mark").alias("more"), F.col("left").alias("further"))
+
+
+def _jumped(arcs: DataFrame, ahead: DataFrame) -> DataFrame:
+    """``arc, next, mark, left`` after a jump to where ``next`` has come; the end of a walk stays."""
+    return arcs.join(ahead, "next", "left").select(
+        "arc", F.coalesce("then", "next").alias("next"), F.col("mark").bitwiseXOR(F.coalesce("more", F.lit(0))).alias("mark"),
+        (F.col("left") + F.coalesce("further", F.lit(0))).alias("left"),
+    )
+
+
+def _followed(arcs: DataFrame, there: Column) -> DataFrame:
+    """``arc, next, mark, left`` with every arc moved on until ``there`` holds for its ``next``."""
+    arrived, moving = arcs.filter(there), arcs.filter(~there)
+    while not moving.isEmpty():
+        further = stored(_jumped(moving, _ahead(arrived.unionByName(moving))))
+        arrived, moving = arrived.unionByName(further.filter(there)), further.filter(~there)
+    return arrived
+
+
 def _places(walk: DataFrame) -> DataFrame:
     """For each arc of ``arc, next, mark``, itself and all arcs after it: their number ``left`` and their marks' exclusive or."""
-    seen = walk.select("arc", "next", "mark", F.lit(1).cast("long").alias("left")).checkpoint()
-    while not seen.filter("next >= 0").isEmpty():
-        ahead = seen.select(F.col("arc").alias("next"), F.col("next").alias("then"), F.col("mark").alias("more"), F.col("left").alias("further"))
-        mark = F.col("mark").bitwiseXOR(F.coalesce("more", F.lit(0)))
-        seen = seen.join(ahead, "next", "left").select(
-            "arc", F.coalesce("then", "next").alias("next"), mark.alias("mark"), (F.col("left") + F.coalesce("further", F.lit(0))).alias("left")
-        ).checkpoint()
-    return seen.select("arc", "mark", "left")
+    end = F.col("next") < 0
+    stop = [F.pmod(F.xxhash64(arc), F.lit(ARCS_PER_STOP)) == 0 for arc in ("arc", "next")]
+    near = _followed(walk.select("arc", "next", "mark", F.lit(1).cast("long").alias("left")), end | stop[1])
+    stops = _followed(stored(near.filter(stop[0])), end)
+    return _jumped(near, _ahead(stops)).select("arc", "mark", "left")
 
 
 def _smallest_below(bridges: DataFrame, places: DataFrame, n_salts: int) -> DataFrame:
-    """``bridges`` with ``cut_component``, the smallest head among the arcs whose ``left`` is in [low, high).
+    """``bridges`` with ``cut_component``, the smallest head among ``places`` whose ``left`` is in [low, high).
 
     Minima are kept for aligned stretches of 1, 2, 4, ... arcs; any range consists of at most two of each length.
     """
@@ -87,21 +107,21 @@ def graph_bridges(edges: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT) -
     Direction, repeated edges and self-loops do not matter. ``component`` is the smallest vertex of the component,
     ``cut_component`` the smallest of the part that loses its connection to that vertex, and ``n_cut_off`` the part's size.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = simple_edges(edges).checkpoint()
+    e = stored(simple_edges(edges))
     n_arcs = 2 * e.count()
     n_salts, n_parts = salts_for(n_arcs, rows_per_salt), salts_for(n_arcs, rows_per_salt or ARCS_PER_PART)
     rows = e.select(F.lit(0).alias("batch"), F.lit(0).alias("line_id"), F.col("a").alias("src"), F.col("b").alias("dst"))
-    tree = spanning_links(rows, rows_per_salt).select(F.col("src").alias("a"), F.col("dst").alias("b"), "component").checkpoint()
+    tree = stored(spanning_links(rows, rows_per_salt).select(F.col("src").alias("a"), F.col("dst").alias("b"), "component"))
     others = e.join(tree, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("vertex"), F.xxhash64("a", "b").alias("mark"))
-    walk = _walk(tree, others.groupBy("vertex").agg(F.bit_xor("mark").alias("mark")), n_salts, n_parts).checkpoint()
-    places = _places(walk).join(walk.select("arc", "head", "component"), "arc").checkpoint()
+    walk = stored(_walk(tree, others.groupBy("vertex").agg(F.bit_xor("mark").alias("mark")), n_salts, n_parts))
+    places = _places(walk).join(walk.select("arc", "head", "component"), "arc")
     # the walk goes down an edge before it comes up again
     way = F.struct("left", "mark", "head")
-    both = places.groupBy(F.expr("shiftright(arc, 1)"), "component").agg(F.max(way).alias("down"), F.min(way).alias("up"))
+    both = stored(places.groupBy(F.expr("shiftright(arc, 1)").alias("edge"), "component").agg(F.max(way).alias("down"), F.min(way).alias("up")))
     low, high = F.col("up.left") + 1, F.col("down.left") + 1
     bridges = both.filter("down.mark = up.mark").select(
         F.least("down.head", "up.head").alias("vertex_a"), F.greatest("down.head", "up.head").alias("vertex_b"),
         "component", F.shiftright(high - low + 1, 1).alias("n_cut_off"), low.alias("low"), high.alias("high"),
     )
-    return _smallest_below(bridges, places, n_salts).select("vertex_a", "vertex_b", "component", "cut_component", "n_cut_off")
+    # every vertex but a walk's first is entered downwards once
+    return _smallest_below(bridges, both.select("component", "down.left", "down.head"), n_salts).select("vertex_a", "vertex_b", "component", "cut_component", "n_cut_off")

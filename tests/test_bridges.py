@@ -6,6 +6,7 @@ import random
 
 from test_graph import union_find
 
+from rategraph.operators import bridges as B
 from rategraph.operators.bridges import graph_bridges
 
 
@@ -37,3 +38,17 @@ def test_bridges_equal_the_removal_of_each_edge(spark):
 def test_no_edges_and_only_self_loops_have_no_bridges(spark):
     edges = spark.createDataFrame([(7, 7)], "src long, dst long")
     assert graph_bridges(edges).collect() == graph_bridges(edges.limit(0)).collect() == []
+
+
+def test_only_stops_are_followed_to_the_end_of_a_long_walk(spark, monkeypatch):
+    written, stored = [], B.stored
+    monkeypatch.setattr(B, "stored", lambda *args: written.append(stored(*args)) or written[-1])
+    n = 20_000
+    walk = spark.range(n).selectExpr("id AS arc", f"if(id = {n - 1}, -1, id + 1) AS next", "id * 7 AS mark")
+    places = {row["arc"]: (row["left"], row["mark"]) for row in B._places(walk).collect()}
+    expected, marks = {}, 0
+    for arc in reversed(range(n)):
+        marks ^= arc * 7
+        expected[arc] = (n - arc, marks)
+    assert places == expected
+    assert sum(table.count() for table in written) < 8 * n  # following every arc to the end takes 15 n
