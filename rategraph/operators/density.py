@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rategraph.operators.graph import connected_components, graph_vertices
+from rategraph.operators.graph import connected_components, graph_vertices, stored
 from rategraph.operators.skew import ROWS_PER_SALT, lookup_join, salts_for
 from rategraph.session import ensure_checkpoint_dir
 
@@ -58,7 +58,7 @@ def _without_trees(e: DataFrame, n_salts: int) -> DataFrame:
     so the number of rounds grows with the logarithm of the graph and not with the length of its paths.
     """
     while True:
-        degrees = _both_ways(e).groupBy("vertex").agg(F.count("*").alias("n")).filter("n <= 2").checkpoint()
+        degrees = stored(_both_ways(e).groupBy("vertex").agg(F.count("*").alias("n")).filter("n <= 2"))
         tips = degrees.filter("n = 1").select("vertex")
         if tips.isEmpty():
             return e
@@ -66,10 +66,10 @@ def _without_trees(e: DataFrame, n_salts: int) -> DataFrame:
         links = e.join(thin[0], "a", "left_semi").join(thin[1], "b", "left_semi").select(F.col("a").alias("src"), F.col("b").alias("dst"))
         chains = connected_components(links.unionByName(tips.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"))))
         ending = chains.join(tips, "vertex", "left_semi").select("component").distinct()
-        gone = chains.join(ending, "component", "left_semi").select("vertex", F.lit(True).alias("gone")).checkpoint()
+        gone = stored(chains.join(ending, "component", "left_semi").select("vertex", F.lit(True).alias("gone")))
         for end, other in ("ab", "ba"):
             e = lookup_join(e, gone.withColumnRenamed("vertex", end), on=end, salt_cols=[other], n_salts=n_salts).filter("gone is null").drop("gone")
-        e = e.checkpoint()
+        e = stored(e)
 
 
 def core_numbers(edges: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT) -> DataFrame:
@@ -77,24 +77,28 @@ def core_numbers(edges: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT) ->
 
     Trees are peeled off first. In the rest every vertex starts with its number of neighbours and takes, round by
     round, the largest h for which h neighbours have at least h. The values never rise and settle at the core
-    numbers. A hub's neighbours are counted by value, so its list never comes together in one task.
+    numbers. The smallest value of a round is final for the vertices that have it, and they no longer count for the others,
+    so the next round reads only the edges to the rest. A hub's neighbours are counted by value, so its list never
+    comes together in one task.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = simple_edges(edges).checkpoint()
+    e = stored(simple_edges(edges))
     n_salts = salts_for(2 * e.count(), rows_per_salt)
-    near = _both_ways(_without_trees(e, n_salts)).checkpoint()
-    cores = near.groupBy("vertex").agg(F.count("*").alias("core")).checkpoint()
+    near = stored(_both_ways(_without_trees(e, n_salts)))
+    live = stored(near.groupBy("vertex").agg(F.count("*").alias("core")))
+    cores, least = live.limit(0), 0
     above = Window.partitionBy("vertex").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
-    total = None
-    while True:
-        values = cores.select(F.col("vertex").alias("other"), F.col("core").alias("value"))
-        counted = lookup_join(near, values, on="other", salt_cols=["vertex"], n_salts=n_salts, how="inner").groupBy("vertex", "value").agg(F.count("*").alias("n"))
-        reached = counted.select("vertex", F.least("value", F.sum("n").over(above)).alias("h"))
-        cores = reached.groupBy("vertex").agg(F.max("h").alias("core")).checkpoint()
-        # values never rise, so they have settled when their sum has
-        before, total = total, cores.agg(F.sum("core")).first()[0]
-        if total == before:
-            break
+    while not live.isEmpty():
+        values = live.select(F.col("vertex").alias("other"), F.col("core").alias("value"))
+        near = stored(lookup_join(near.select("vertex", "other"), values, on="other", salt_cols=["vertex"], n_salts=n_salts, how="inner"))
+        counted = near.groupBy("vertex", "value").agg(F.count("*").alias("n"))
+        reached = counted.select("vertex", F.least("value", F.sum("n").over(above)).alias("h")).groupBy("vertex").agg(F.max("h").alias("h"))
+        # every vertex of this round is in a core of at least the smallest value so far
+        core = F.greatest("h", F.lit(least).cast("long"))
+        after = stored(live.join(reached, "vertex", "left").select("vertex", core.alias("core"), (core < F.col("core")).alias("fell")))
+        least, fell = after.agg(F.min("core"), F.max("fell")).first()
+        final = F.col("core") <= least if fell else F.lit(True)
+        cores = cores.unionByName(after.filter(final).select("vertex", "core"))
+        live = after.filter(~final).select("vertex", "core")
     peeled = e.select(F.explode(F.array("a", "b")).alias("vertex")).distinct().withColumn("peeled", F.lit(1).cast("long"))
     found = graph_vertices(edges).join(cores, "vertex", "left").join(peeled, "vertex", "left")
     return found.select("vertex", F.coalesce("core", "peeled", F.lit(0)).alias("core"))

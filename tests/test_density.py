@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pytest
 
+from rategraph.operators import density
 from rategraph.operators.density import core_numbers, triangle_counts
+from rategraph.operators.graph import stored
 
 
 def neighbours(edges):
@@ -50,3 +52,19 @@ def test_core_numbers_equal_sequential_peeling(spark, graph):
     edges = spark.createDataFrame(graph, "src long, dst long")
     assert {row["vertex"]: row["core"] for row in core_numbers(edges, rows_per_salt=100).collect()} == expected
     assert core_numbers(edges.limit(0)).collect() == []
+
+
+def test_core_rounds_leave_out_what_has_settled(spark, monkeypatch):
+    read = []
+
+    def counting(df):
+        if "value" in df.columns:
+            read.append(df.count())
+        return stored(df)
+
+    monkeypatch.setattr(density, "stored", counting)
+    # a clique hangs on a ring whose vertices all settle in the first round
+    edges = [(v, (v + 1) % 200) for v in range(200)] + list(combinations(range(1000, 1006), 2)) + [(0, 1000), (100, 1001)]
+    found = {row["vertex"]: row["core"] for row in core_numbers(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert found == {v: 5 if v >= 1000 else 2 for v in {end for edge in edges for end in edge}}
+    assert read[0] == 2 * len(edges) and read[-1] < 100
