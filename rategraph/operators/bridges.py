Bridges (graph_bridges): store what has arrived apart, and the walk once

Symptom: The query read 145 million rows of intermediate tables for 1.8 million edge lines, most of them again and again.
Evidence: Each round that follows the walk around a tree scanned the tables of all rounds before it in full, about 84 million rows in ten stages. The tree and the walk were also stored and shuffled a second time to number and to name their edges.
Fix: Arcs that have arrived are stored apart from those still on the way, the tree is stored with its edge numbers, and vertices are looked up once for each edge instead of each arc. Smallest vertices are kept only for stretches as long as some bridge needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3053 -> 2520 s, shuffle 17.33 -> 16.10 GB, spill 0.00 -> 0.00 GB, read 20.82 -> 10.95 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 772 -> 705 MB; at 6 GB of input CPU 11563 -> 10344 s, shuffle 109.71 -> 102.08 GB, spill 8.57 -> 5.18 GB, read 127.64 -> 67.13 GB, longest task 96 -> 111 s, peak JVM execution memory of a task 2517 -> 2517 MB; with hot keys, at 1 GB of input CPU 2979 -> 2365 s, shuffle 17.33 -> 16.10 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 10.95 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 772 -> 705 MB.

@@ -26,28 +26,27 @@ ARCS_PER_STOP = 16
 
 
 def _walk(tree: DataFrame, marks: DataFrame, n_salts: int, n_parts: int) -> DataFrame:
-    """The walk around each tree of ``a, b, component``: ``arc, next, mark, head, component``.
+    """The walk around each tree of ``edge, a, b, component``: ``arc, next, mark``.
 
-    Arcs 2 i and 2 i + 1 are the two directions of an edge. ``next`` is negative at the end of a walk, which starts and
-    ends at the component's smallest vertex. One arc into each vertex carries the vertex's ``mark``, the others 0.
+    Arcs 2 i and 2 i + 1 lead along edge i from a to b and back. ``next`` is negative at the end of a walk, which starts
+    and ends at the component's smallest vertex. One arc into each vertex carries the vertex's ``mark``, the others 0.
     """
-    edge = F.monotonically_increasing_id() * 2
-    ways = [F.struct((edge + i).alias("arc"), F.col(tail).alias("tail"), F.col(head).alias("head")) for i, (tail, head) in enumerate(("ab", "ba"))]
-    arcs = stored(tree.select("component", F.array(*ways).alias("ways"))).select("component", F.inline("ways"))
+    ways = [F.struct((F.col("edge") * 2 + i).alias("arc"), F.col(tail).alias("tail")) for i, tail in enumerate("ab")]
+    arcs = tree.select("component", F.inline(F.array(*ways)))
     # the arcs out of a vertex form a ring; a hub's ring is put together from several parts
-    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("head"), F.lit(n_parts)))
+    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("arc"), F.lit(n_parts)))
     around = Window.partitionBy("tail").orderBy("part")
     parts = arcs.groupBy("tail", "part").agg(F.min("arc").alias("first"))
     parts = parts.select("tail", "part", F.lead("first").over(around).alias("following"), F.first("first").over(around).alias("start"))
+    parts = lookup_join(parts, marks.withColumnRenamed("vertex", "tail"), on="tail", salt_cols=["part"], n_salts=n_salts)
     ring = arcs.withColumn("turn", F.lead("arc").over(Window.partitionBy("tail", "part").orderBy("arc"))).join(parts, ["tail", "part"])
-    ring = lookup_join(ring, marks.withColumnRenamed("vertex", "tail"), on="tail", salt_cols=["head"], n_salts=n_salts)
     # whoever comes in by an arc's reverse leaves by the arc that follows it in the ring
     back = F.col("arc").bitwiseXOR(F.lit(1))
     turn = F.coalesce("turn", "following")
     ends = turn.isNull() & (F.col("tail") == F.col("component"))
     return ring.select(
         back.alias("arc"), F.when(ends, -1 - back).otherwise(F.coalesce(turn, "start")).alias("next"),
-        F.when(F.col("arc") == F.col("start"), F.coalesce("mark", F.lit(0))).otherwise(0).alias("mark"), F.col("tail").alias("head"), "component",
+        F.when(F.col("arc") == F.col("start"), F.coalesce("mark", F.lit(0))).otherwise(0).alias("mark"),
     )
 
 
@@ -64,12 +63,18 @@ def _jumped(arcs: DataFrame, ahead: DataFrame) -> DataFrame:
 
 
 def _followed(arcs: DataFrame, there: Column) -> DataFrame:
-    """``arc, next, mark, left`` with every arc moved on until ``there`` holds for its ``next``."""
-    arrived, moving = arcs.filter(there), arcs.filter(~there)
-    while not moving.isEmpty():
-        further = stored(_jumped(moving, _ahead(arrived.unionByName(moving))))
-        arrived, moving = arrived.unionByName(further.filter(there)), further.filter(~there)
-    return arrived
+    """``arc, next, mark, left`` with every arc moved on until ``there`` holds for its ``next``.
+
+    Arcs that have arrived are stored apart, so that no round reads what an earlier one has moved on.
+    """
+    arrived = None
+    while True:
+        split = stored(arcs.withColumn("there", there), ["there"])
+        here, moving = (split.filter(which).drop("there") for which in ("there", "not there"))
+        arrived = here if arrived is None else arrived.unionByName(here)
+        if moving.isEmpty():
+            return arrived
+        arcs = _jumped(moving, _ahead(arrived.unionByName(moving)))
 
 
 def _places(walk: DataFrame) -> DataFrame:
@@ -77,7 +82,10 @@ def _places(walk: DataFrame) -> DataFrame:
     end = F.col("next") < 0
     stop = [F.pmod(F.xxhash64(arc), F.lit(ARCS_PER_STOP)) == 0 for arc in ("arc", "next")]
     near = _followed(walk.select("arc", "next", "mark", F.lit(1).cast("long").alias("left")), end | stop[1])
-    stops = _followed(stored(near.filter(stop[0])), end)
+    # most stops are on the way until the last rounds, so all of them stay in one table
+    stops = stored(near.filter(stop[0]))
+    while not stops.filter(~end).isEmpty():
+        stops = stored(_jumped(stops, _ahead(stops)))
     return _jumped(near, _ahead(stops)).select("arc", "mark", "left")
 
 
@@ -86,8 +94,8 @@ def _smallest_below(bridges: DataFrame, places: DataFrame, n_salts: int) -> Data
 
     Minima are kept for aligned stretches of 1, 2, 4, ... arcs; any range consists of at most two of each length.
     """
-    longest = places.agg(F.max("left")).first()[0] or 1
-    levels = F.sequence(F.lit(0), F.lit(longest.bit_length()))
+    longest = bridges.agg(F.max(F.col("high") - F.col("low"))).first()[0] or 1
+    levels = F.sequence(F.lit(0), F.lit(longest.bit_length() - 1))
     spread = places.repartitionByRange("component", "left")  # neighbours meet before the shuffle
     spread = spread.select("component", "left", "head", F.explode(levels).alias("level"))
     stretch = F.struct("component", "level", F.expr("shiftright(left, level)").alias("at")).alias("stretch")
@@ -111,17 +119,19 @@ def graph_bridges(edges: DataFrame, rows_per_salt: int | None = ROWS_PER_SALT) -
     n_arcs = 2 * e.count()
     n_salts, n_parts = salts_for(n_arcs, rows_per_salt), salts_for(n_arcs, rows_per_salt or ARCS_PER_PART)
     rows = e.select(F.lit(0).alias("batch"), F.lit(0).alias("line_id"), F.col("a").alias("src"), F.col("b").alias("dst"))
-    tree = stored(spanning_links(rows, rows_per_salt).select(F.col("src").alias("a"), F.col("dst").alias("b"), "component"))
+    links = spanning_links(rows, rows_per_salt)
+    tree = stored(links.select(F.monotonically_increasing_id().alias("edge"), F.col("src").alias("a"), F.col("dst").alias("b"), "component"))
     others = e.join(tree, ["a", "b"], "left_anti").select(F.explode(F.array("a", "b")).alias("vertex"), F.xxhash64("a", "b").alias("mark"))
-    walk = stored(_walk(tree, others.groupBy("vertex").agg(F.bit_xor("mark").alias("mark")), n_salts, n_parts))
-    places = _places(walk).join(walk.select("arc", "head", "component"), "arc")
+    places = _places(_walk(tree, others.groupBy("vertex").agg(F.bit_xor("mark").alias("mark")), n_salts, n_parts))
     # the walk goes down an edge before it comes up again
-    way = F.struct("left", "mark", "head")
-    both = stored(places.groupBy(F.expr("shiftright(arc, 1)").alias("edge"), "component").agg(F.max(way).alias("down"), F.min(way).alias("up")))
-    low, high = F.col("up.left") + 1, F.col("down.left") + 1
-    bridges = both.filter("down.mark = up.mark").select(
-        F.least("down.head", "up.head").alias("vertex_a"), F.greatest("down.head", "up.head").alias("vertex_b"),
-        "component", F.shiftright(high - low + 1, 1).alias("n_cut_off"), low.alias("low"), high.alias("high"),
+    ways = places.groupBy(F.expr("shiftright(arc, 1)").alias("edge")).agg(
+        (F.min("left") + 1).alias("low"), (F.max("left") + 1).alias("high"), F.max_by("arc", "left").alias("down"), (F.bit_xor("mark") == 0).alias("bridge")
+    )
+    below = F.when(F.col("down") % 2 == 0, F.col("b")).otherwise(F.col("a"))
+    both = stored(ways.join(tree, "edge").select("a", "b", "component", "low", "high", "bridge", below.alias("head")))
+    bridges = both.filter("bridge").select(
+        F.col("a").alias("vertex_a"), F.col("b").alias("vertex_b"), "component", F.expr("shiftright(high - low + 1, 1)").alias("n_cut_off"), "low", "high"
     )
     # every vertex but a walk's first is entered downwards once
-    return _smallest_below(bridges, both.select("component", "down.left", "down.head"), n_salts).select("vertex_a", "vertex_b", "component", "cut_component", "n_cut_off")
+    entered = both.select("component", (F.col("high") - 1).alias("left"), "head")
+    return _smallest_below(bridges, entered, n_salts).select("vertex_a", "vertex_b", "component", "cut_component", "n_cut_off")

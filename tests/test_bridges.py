@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+from pyspark.sql import functions as F
 from test_graph import union_find
 
 from rategraph.operators import bridges as B
@@ -52,3 +54,13 @@ def test_only_stops_are_followed_to_the_end_of_a_long_walk(spark, monkeypatch):
         expected[arc] = (n - arc, marks)
     assert places == expected
     assert sum(table.count() for table in written) < 8 * n  # following every arc to the end takes 15 n
+
+
+def test_following_reads_no_arc_of_an_earlier_round_again(spark):
+    n = 5_000
+    arcs = spark.range(n).selectExpr("id AS arc", f"if(id = {n - 1}, -1, id + 1) AS next", "id AS mark", "1L AS left")
+    followed = B._followed(arcs, F.expr("next < 0 OR next % 100 = 0"))
+    rows = followed.collect()
+    assert len(rows) == n and all(row["next"] == (-1 if row["arc"] >= n - 100 else (row["arc"] // 100 + 1) * 100) for row in rows)
+    read = spark.read.parquet(*{os.path.dirname(file) for file in followed.inputFiles() if "there=true" in file})
+    assert read.count() == n  # each arc is stored once among those that have arrived
