@@ -177,3 +177,18 @@ def test_withdrawn_loads_equal_a_run_on_the_others(spark):
         expected |= {(batch, v, c, new.get(v)) for v, c in old.items() if new.get(v) != c}
     found = withdrawn_components(spark.createDataFrame(edges, "batch int, src long, dst long"), rows_per_salt=20).collect()
     assert len(found) == len(expected) and {tuple(row) for row in found} == expected
+
+
+def test_withdrawals_look_up_edges_in_the_whole_labeling_once(spark, monkeypatch):
+    sizes, join = [], G.lookup_join
+
+    def counted(facts, lookup, on, **options):
+        if on in ("src", "dst"):
+            sizes.append(lookup.count())
+        return join(facts, lookup, on=on, **options)
+
+    monkeypatch.setattr(G, "lookup_join", counted)
+    edges = [(0, 0, v) for v in range(1, 200)] + [(1, 3, 500), (1, 600, 601), (2, 601, 7), (2, 7, 601)]
+    found = G.withdrawn_components(spark.createDataFrame(edges, "batch int, src long, dst long")).collect()
+    assert {tuple(row) for row in found if row["batch"] != 0} == {(1, 500, 0, None), (1, 600, 0, None), (2, 600, 0, 600), (2, 601, 0, 600)}
+    assert sum(size >= 200 for size in sizes) == 2  # one for either end
